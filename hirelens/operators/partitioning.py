@@ -1,0 +1,19 @@
+"""Partitioning helpers for CPU-heavy per-row stages."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a CPU-heavy stage at least one partition per core.
+
+    Large inputs already arrive as many file splits and pass through untouched.
+    A small input read from one file is a single task; spreading it costs a
+    shuffle of a small table and lets every core share the regex or parsing
+    work that follows.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
