@@ -128,7 +128,7 @@ def parse_update_date(text: Column) -> Column:
     """Date of a loader's date text: trimmed ISO day (optionally 'T...'), else null."""
     trimmed = py_strip(text)
     return F.when(
-        trimmed.rlike(ISO_DAY_PATTERN), F.try_to_date(F.substring(trimmed, 1, 10), F.lit("yyyy-MM-dd"))
+        trimmed.rlike(ISO_DAY_PATTERN), F.try_to_date(F.substring(trimmed, 1, 10), "yyyy-MM-dd")
     )
 
 
