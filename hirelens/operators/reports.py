@@ -182,7 +182,16 @@ def weekly_skill_change(trends: DataFrame) -> DataFrame:
     calendar = F.sequence(first, last, F.expr("INTERVAL 7 DAYS"))
     keys = dated.select("skill", "skill_category").distinct()
     grid = keys.select("skill", "skill_category", F.explode(calendar).alias("week_start"))
-    filled = grid.join(dated, ["week_start", "skill", "skill_category"], "left").select(
+    counts = dated.select(
+        F.col("week_start").alias("_w"), F.col("skill").alias("_s"), F.col("skill_category").alias("_c"), "listing_count"
+    )
+    # A lexicon row may have no category: match categories null-safely.
+    on = (
+        (grid["week_start"] == counts["_w"])
+        & (grid["skill"] == counts["_s"])
+        & grid["skill_category"].eqNullSafe(counts["_c"])
+    )
+    filled = grid.join(counts, on, "left").select(
         "week_start", "skill", "skill_category", F.coalesce("listing_count", F.lit(0)).alias("listing_count")
     )
     by_skill = Window.partitionBy("skill", "skill_category").orderBy("week_start")
