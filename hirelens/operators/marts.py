@@ -101,6 +101,19 @@ def category_hiring(staged: DataFrame) -> DataFrame:
     )
 
 
+def company_hiring(staged: DataFrame) -> DataFrame:
+    """Listings per Monday week and company (dated listings with a company).
+
+    One recruiter may post a large share of all listings; the count is
+    combined map-side, so that company's rows never meet in one task.
+    """
+    return (
+        staged.where(F.col("company").isNotNull() & F.col("date_posted").isNotNull())
+        .groupBy(week_start(F.col("date_posted")).alias("week_start"), F.col("company"))
+        .agg(F.count(F.lit(1)).alias("listing_count"))
+    )
+
+
 def _sorted_skill_set(skills: Column) -> Column:
     return F.array_sort(F.array_distinct(F.transform(skills, lambda m: m["skill"])))
 

@@ -32,6 +32,8 @@ from hirelens.operators.partitioning import spread
 INLINE_TERM_LIMIT = 256
 # Largest lexicon the token plan broadcasts; beyond it the lexicon side is shuffled.
 BROADCAST_TERM_LIMIT = 200_000
+# Lexicon rows are read to the driver to build the plan; refuse lexicons beyond this.
+LEXICON_ROW_LIMIT = 2_000_000
 
 MENTION_TYPE = StructType(
     [StructField("skill", StringType()), StructField("skill_category", StringType())]
@@ -39,12 +41,6 @@ MENTION_TYPE = StructType(
 MENTIONS_TYPE = ArrayType(MENTION_TYPE)
 
 
-def _mention(skill: str, category: str | None) -> Column:
-    return F.struct(
-        F.lit(skill).cast("string").alias("skill"), F.lit(category).cast("string").alias("skill_category")
-    )
-
-
 # Non-ASCII characters that a (?iu) regex treats as equal to an ASCII letter
 # (dotted and dotless i, long s, Kelvin sign), and those letters.
 ASCII_CASE_ALIKES = "İıſK"
@@ -60,27 +56,45 @@ def _ascii_fold(description: Column) -> Column:
     return F.lower(F.translate(description, ASCII_CASE_ALIKES, ASCII_CASE_TARGETS))
 
 
+def _sql_string(text: str, raw_literals: bool) -> str:
+    """A Spark SQL string literal holding ``text`` exactly."""
+    if raw_literals:
+        if "'" in text:
+            raise ValueError(f"term {text!r} cannot be quoted with raw string literals")
+        return f"'{text}'"
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _inline_matches(
-    description: Column, terms: "OrderedDict[str, list]", boundary: str, folded: Column | None = None
+    description: str, terms: "OrderedDict[str, list]", boundary: str, folded: str, raw_literals: bool = False
 ) -> Column:
     """Matching lexicon rows of one description, term by term.
 
-    ``folded`` should name a column holding :func:`_ascii_fold` of the
-    description, computed once per row: inlined, it would be recomputed for
-    every term.
+    ``description`` and ``folded`` name columns; ``folded`` holds
+    :func:`_ascii_fold` of the description, computed once per row (inlined, it
+    would be recomputed for every term). The expression is handed to Spark as
+    one SQL string: building hundreds of column objects one call at a time
+    costs more than running the match on a small table.
     """
     if not terms:
         return F.array().cast(MENTIONS_TYPE)
-    if folded is None:
-        folded = _ascii_fold(description)
-    hits = []
+    def q(text: str) -> str:
+        return _sql_string(text, raw_literals)
+
+    branches = []
     for term, rows in terms.items():
-        found = description.rlike(term_pattern(term, boundary))
+        found = f"rlike(`{description}`, {q(term_pattern(term, boundary))})"
         if term.isascii():
             # Cheap substring test first; the regex runs only where the term occurs.
-            found = folded.contains(term.lower()) & found
-        hits.append(F.when(found, F.array(*[_mention(s, c) for s, c in rows])))
-    return F.flatten(F.array_compact(F.array(*hits)))
+            found = f"contains(`{folded}`, {q(term.lower())}) AND {found}"
+        mentions = ", ".join(
+            f"named_struct('skill', {q(skill)}, 'skill_category', "
+            + ("CAST(NULL AS STRING)" if category is None else q(category))
+            + ")"
+            for skill, category in rows
+        )
+        branches.append(f"CASE WHEN {found} THEN array({mentions}) END")
+    return F.expr(f"flatten(array_compact(array({', '.join(branches)})))")
 
 
 def _fold(col: Column) -> Column:
@@ -106,14 +120,14 @@ def _first_ascii_run(term: str) -> str | None:
 
 def _collect_terms(lexicon: DataFrame) -> tuple["OrderedDict[str, list]", int]:
     """Lexicon rows grouped by term, after checking the lexicon's size."""
-    rows = lexicon.where(F.col("skill").isNotNull()).select("skill", "category")
-    count = rows.count()
-    if count > BROADCAST_TERM_LIMIT * 10:
-        raise ValueError(f"lexicon of {count} rows is too large to tag against")
+    cap = LEXICON_ROW_LIMIT
+    rows = lexicon.where(F.col("skill").isNotNull()).select("skill", "category").limit(cap + 1).collect()
+    if len(rows) > cap:
+        raise ValueError(f"lexicon has more than {cap} rows; split it before tagging")
     terms: OrderedDict[str, list] = OrderedDict()
-    for r in rows.collect():
+    for r in rows:
         terms.setdefault(r["skill"], []).append((r["skill"], r["category"]))
-    return terms, count
+    return terms, len(rows)
 
 
 def tag_listings(
@@ -134,18 +148,19 @@ def tag_listings(
         plan = "inline" if len(terms) <= INLINE_TERM_LIMIT else "token"
     listings = spread(listings)
     desc = F.col(description_col)
+    raw = str(listings.sparkSession.conf.get("spark.sql.parser.escapedStringLiterals", "false")).lower() == "true"
     if plan == "inline":
         return (
             listings.withColumn("_folded", _ascii_fold(desc))
-            .withColumn("skills", _inline_matches(desc, terms, boundary, F.col("_folded")))
+            .withColumn("skills", _inline_matches(description_col, terms, boundary, "_folded", raw))
             .drop("_folded")
         )
     if plan != "token":
         raise ValueError(f"unknown plan: {plan!r}")
-    return _token_plan(listings, lexicon.sparkSession, terms, boundary, description_col, key_col)
+    return _token_plan(listings, lexicon.sparkSession, terms, boundary, description_col, key_col, raw)
 
 
-def _token_plan(listings, spark, terms, boundary, description_col, key_col) -> DataFrame:
+def _token_plan(listings, spark, terms, boundary, description_col, key_col, raw_literals) -> DataFrame:
     joinable, inline = [], OrderedDict()
     for term, rows in terms.items():
         run = _first_ascii_run(term)
@@ -157,7 +172,7 @@ def _token_plan(listings, spark, terms, boundary, description_col, key_col) -> D
     desc = F.col(description_col)
     base = (
         listings.withColumn("_folded", _ascii_fold(desc))
-        .withColumn("_inline", _inline_matches(desc, inline, boundary, F.col("_folded")))
+        .withColumn("_inline", _inline_matches(description_col, inline, boundary, "_folded", raw_literals))
         .drop("_folded")
     )
     if not joinable:

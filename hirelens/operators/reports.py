@@ -177,9 +177,9 @@ def weekly_skill_change(trends: DataFrame) -> DataFrame:
     its size is set by the date span, not by the data volume.
     """
     dated = trends.where(F.col("week_start").isNotNull())
-    first = dated.agg(F.min("week_start")).scalar()
-    last = dated.agg(F.max("week_start")).scalar()
-    calendar = F.sequence(first, last, F.expr("INTERVAL 7 DAYS"))
+    # One scalar subquery for both ends of the calendar.
+    span = dated.agg(F.struct(F.min("week_start").alias("lo"), F.max("week_start").alias("hi"))).scalar()
+    calendar = F.sequence(span.getField("lo"), span.getField("hi"), F.expr("INTERVAL 7 DAYS"))
     keys = dated.select("skill", "skill_category").distinct()
     grid = keys.select("skill", "skill_category", F.explode(calendar).alias("week_start"))
     counts = dated.select(

@@ -86,9 +86,9 @@ def skill_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def skill_frequency_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Skill frequency with a HyperLogLog++ estimate of distinct listings.
 
-    Uses ``approx_count_distinct`` (relative standard deviation ``rsd``) over
-    every mention, for corpora where listing ids may repeat across sources and
-    an exact distinct count would shuffle every (skill, listing) pair.
+    Each group keeps a fixed-size HyperLogLog++ sketch (relative standard
+    deviation ``rsd``) that merges map-side, so memory per group stays constant
+    however many listings mention a skill, and repeated ids are not counted twice.
     """
     mentions = M.distinct_mentions(_facts(spark, data_dir))
     return mentions.groupBy("skill", "skill_category").agg(
@@ -118,6 +118,11 @@ def category_hiring(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.category_hiring(_staged(spark, data_dir))
 
 
+def company_hiring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings per Monday week and company."""
+    return M.company_hiring(_staged(spark, data_dir))
+
+
 def category_totals(spark: SparkSession, data_dir: str, lo=REPORT_LO, hi=REPORT_HI) -> DataFrame:
     """Listings per category over weeks starting in the report window."""
     return R.category_totals(M.category_hiring(_staged(spark, data_dir)), lo, hi)

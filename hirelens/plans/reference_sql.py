@@ -140,6 +140,9 @@ DISTINCT_MENTIONS_SQL = _with(STAGED, MENTIONS) + (
 SKILL_FREQUENCY_SQL = _with(STAGED, MENTIONS, FREQUENCY) + "SELECT * FROM frequency"
 WEEKLY_TRENDS_SQL = _with(STAGED, MENTIONS, TRENDS) + "SELECT * FROM trends"
 CATEGORY_HIRING_SQL = _with(STAGED, HIRING) + "SELECT * FROM hiring"
+COMPANY_HIRING_SQL = _with(STAGED) + """SELECT CAST(date_trunc('week', date_posted) AS DATE) AS week_start, company,
+    count(DISTINCT id) AS listing_count
+FROM staged WHERE company IS NOT NULL AND date_posted IS NOT NULL GROUP BY 1, 2"""
 CATEGORY_TOTALS_SQL = _with(STAGED, HIRING) + (
     f"SELECT category, sum(listing_count) AS listing_count FROM hiring "
     f"WHERE week_start BETWEEN {LO} AND {HI} GROUP BY category"
@@ -351,7 +354,7 @@ UNION ALL SELECT 'mart_skill_cooccurrence', count(*), count(*) = 0 FROM pairs
 UNION ALL SELECT 'mart_skill_salary', count(*), count(*) = 0 FROM skill_salary"""
 
 _NN = "SELECT '{t}' AS table_name, '{c}' AS column_name, 'not_null' AS \"check\", count(*) FILTER (WHERE {c} IS NULL) AS failures FROM {v}"
-_UQ = "SELECT '{t}', '{c}', 'unique', count(*) FROM (SELECT {c} FROM {v} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)"
+_UQ = "SELECT '{t}' AS table_name, '{c}' AS column_name, 'unique' AS \"check\", count(*) AS failures FROM (SELECT {c} FROM {v} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)"
 _CHECKS = [
     ("raw_listings", "id", "unique", "raw_listings"), ("raw_listings", "id", "not_null", "raw_listings"),
     ("stg_listings", "id", "unique", "staged"), ("stg_listings", "id", "not_null", "staged"),
@@ -392,6 +395,7 @@ def reference_sql() -> dict[str, str]:
         "weekly_trends": WEEKLY_TRENDS_SQL,
         "category_hiring": CATEGORY_HIRING_SQL,
         "category_totals": CATEGORY_TOTALS_SQL,
+        "company_hiring": COMPANY_HIRING_SQL,
         "skill_pairs": SKILL_PAIRS_SQL,
         "skill_cooccurrence": SKILL_COOCCURRENCE_SQL,
         "cooccurrence_bounds": COOCCURRENCE_BOUNDS_SQL,
