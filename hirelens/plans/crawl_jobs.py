@@ -74,10 +74,15 @@ def card_age_days(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _read(spark: SparkSession, data_dir: str):
+    return X.read_index_pages(_index(spark, data_dir)), X.read_detail_pages(_detail(spark, data_dir))
+
+
 def _chosen_index_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    index = _index(spark, data_dir)
-    _, chosen = _chosen(spark, data_dir)
-    return C.chosen_index_pages(index, chosen, X.extract_listing_cards(index))
+    index_read = X.read_index_pages(_index(spark, data_dir))
+    chosen = C.pick_page_attempt(C.flags_of_read_pages(index_read=index_read))
+    meta = index_read.select("fetch_id", "run_id", "category", "slug", "page_no", "fetched_at")
+    return C.chosen_index_pages(meta, chosen, X.cards_of_read_pages(index_read))
 
 
 def stop_at_empty_page(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,28 +108,15 @@ def extract_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_detail_per_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest chosen detail extraction per URL."""
-    flags, chosen = _chosen(spark, data_dir)
-    return C.latest_detail_per_url(flags, chosen, X.extract_details(_detail(spark, data_dir)))
-
-
-def crawled_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cards a crawl loads: chosen index fetches up to each slug's first empty page.
-
-    Carries the page's run, fetch time and card number, the order cards apply in.
-    """
-    index = _index(spark, data_dir)
-    _, chosen = _chosen(spark, data_dir)
-    cards = X.extract_listing_cards(index)
-    kept = C.stop_at_empty_page(C.chosen_index_pages(index, chosen, cards)).select("fetch_id")
-    meta = index.select("fetch_id", "run_id", "fetched_at")
-    return cards.join(kept, "fetch_id", "left_semi").join(meta, "fetch_id")
+    detail_read = X.read_detail_pages(_detail(spark, data_dir))
+    flags = C.flags_of_read_pages(detail_read=detail_read)
+    return C.latest_detail_per_url(flags, C.pick_page_attempt(flags), detail_read)
 
 
 def enrich_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawled cards with the latest detail of their URL."""
-    flags, chosen = _chosen(spark, data_dir)
-    details = C.latest_detail_per_url(flags, chosen, X.extract_details(_detail(spark, data_dir)))
-    return C.enrich_listings(crawled_cards(spark, data_dir), details)
+    index_read, detail_read = _read(spark, data_dir)
+    return C.crawl_listings(index_read, detail_read, X.cards_of_read_pages(index_read))
 
 
 def listing_key_from_url(spark: SparkSession, data_dir: str) -> DataFrame:

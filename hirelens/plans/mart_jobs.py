@@ -20,7 +20,6 @@ from hirelens.operators import quality as Q
 from hirelens.operators.marts import MART_NAMES, listing_facts, marts
 from hirelens.operators.matching import mentions_from_tags
 from hirelens.operators.staging import stage_listings
-from hirelens.plans.crawl_jobs import crawled_cards
 from hirelens.sources import tables as T
 from hirelens.sources.storage import run_folder
 
@@ -104,14 +103,13 @@ def query_marts(
     return spark.sql(sql, args={"lo": lo, "hi": hi})
 
 
-def ingest_cards(spark: SparkSession, stored_path: str, cards: DataFrame, details: DataFrame, out: str) -> DataFrame:
-    """Enrich crawled cards, quarantine invalid ones and merge the rest into a new snapshot.
+def ingest_cards(spark: SparkSession, stored_path: str, enriched: DataFrame, out: str) -> DataFrame:
+    """Quarantine invalid enriched cards and merge the rest into a new snapshot of the stored table.
 
     Cards apply in crawl order (run, page fetch time, fetch, card); every id a
     card touches takes its page's fetch time as ``scraped_at``.
     """
     stored = T.ensure_listings_table(spark, stored_path)
-    enriched = C.enrich_listings(cards, details)
     tagged = enriched.withColumn("reason", G.rejection_reason(enriched))
     tagged.where(F.col("reason").isNotNull()).select(
         "run_id", "fetch_id", "card_no", "id", "url", "reason"
@@ -124,34 +122,36 @@ def ingest_cards(spark: SparkSession, stored_path: str, cards: DataFrame, detail
     return T.scan_listings(spark, f"{out}/listings")
 
 
-def _crawl_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    index = T.scan_index_pages(spark, T.table_path(data_dir, "index_pages"))
-    detail = T.scan_detail_pages(spark, T.table_path(data_dir, "detail_pages"))
-    flags = C.fetch_flags(T.scan_pages(index, detail))
-    return C.latest_detail_per_url(flags, C.pick_page_attempt(flags), X.extract_details(detail))
+def read_crawl_once(spark: SparkSession, index_pages: DataFrame, detail_pages: DataFrame, out: str):
+    """Read every fetched page once and keep the compact result under ``out``.
 
+    Page bodies are the bulk of a crawl; after this step nothing reads them again.
+    """
+    X.read_index_pages(index_pages).write.parquet(f"{out}/index_read")
+    X.read_detail_pages(detail_pages).write.parquet(f"{out}/detail_read")
+    return spark.read.parquet(f"{out}/index_read"), spark.read.parquet(f"{out}/detail_read")
 
-def ingest_crawled_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored index and detail pages to cards, enriched, validated and merged into the stored table."""
-    return ingest_cards(
+
+def _crawl_and_merge(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    index_read, detail_read = read_crawl_once(
         spark,
-        T.table_path(data_dir, "raw_listings"),
-        crawled_cards(spark, data_dir),
-        _crawl_details(spark, data_dir),
-        run_folder(spark, "ingest"),
+        T.scan_index_pages(spark, T.table_path(data_dir, "index_pages")),
+        T.scan_detail_pages(spark, T.table_path(data_dir, "detail_pages")),
+        out,
     )
+    enriched = C.crawl_listings(index_read, detail_read, X.cards_of_read_pages(index_read))
+    return ingest_cards(spark, T.table_path(data_dir, "raw_listings"), enriched, out)
+
+
+def ingest_crawled_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored index and detail pages to cards, enriched, validated and merged into the stored table."""
+    return _crawl_and_merge(spark, data_dir, run_folder(spark, "ingest"))
 
 
 def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled run: ingest crawled pages, rebuild the marts, run the data checks."""
     out = run_folder(spark, "refresh")
-    listings = ingest_cards(
-        spark,
-        T.table_path(data_dir, "raw_listings"),
-        crawled_cards(spark, data_dir),
-        _crawl_details(spark, data_dir),
-        f"{out}/ingest",
-    )
+    listings = _crawl_and_merge(spark, data_dir, f"{out}/ingest")
     lexicon = T.load_lexicon(spark, T.table_path(data_dir, "skills"))
     built = build_marts_at(spark, listings, lexicon, f"{out}/marts")
     return checks_after_build(listings, built)

@@ -123,18 +123,18 @@ def stream_listing_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _crawl_batch(index: DataFrame, detail_pages: DataFrame) -> DataFrame:
-    """Enriched cards of a micro-batch of index fetches, with the detail fetches of their runs."""
+def _crawl_batch(spark: SparkSession, index: DataFrame, detail_pages: DataFrame, out: str) -> DataFrame:
+    """Enriched cards of a micro-batch of index fetches, with the detail fetches of their runs.
+
+    The batch's pages are read once into ``out`` (rewritten when the epoch replays).
+    """
     runs = index.select("run_id").distinct()
     detail = detail_pages.join(runs, "run_id", "left_semi")
-    flags = C.fetch_flags(T.scan_pages(index, detail))
-    chosen = C.pick_page_attempt(flags)
-    cards = X.extract_listing_cards(index)
-    kept = C.stop_at_empty_page(C.chosen_index_pages(index, chosen, cards)).select("fetch_id")
-    meta = index.select("fetch_id", "run_id", "fetched_at")
-    loaded = cards.join(kept, "fetch_id", "left_semi").join(meta, "fetch_id")
-    details = C.latest_detail_per_url(flags, chosen, X.extract_details(detail))
-    return C.enrich_listings(loaded, details)
+    X.read_index_pages(index).write.mode("overwrite").parquet(f"{out}/index_read")
+    X.read_detail_pages(detail).write.mode("overwrite").parquet(f"{out}/detail_read")
+    index_read = spark.read.parquet(f"{out}/index_read")
+    detail_read = spark.read.parquet(f"{out}/detail_read")
+    return C.crawl_listings(index_read, detail_read, X.cards_of_read_pages(index_read))
 
 
 def run_crawled_pages_stream(
@@ -150,7 +150,8 @@ def run_crawled_pages_stream(
 
     def apply(batch: DataFrame, epoch: int) -> None:
         details = T.scan_detail_pages(spark, detail_path)
-        table.apply(epoch, _crawl_batch(batch, details), F.col("fetched_at"))
+        enriched = _crawl_batch(spark, batch, details, f"{root}/pages/epoch={epoch}")
+        table.apply(epoch, enriched, F.col("fetched_at"))
 
     query = (
         stream.writeStream.foreachBatch(apply)
