@@ -183,26 +183,28 @@ def _token_plan(listings, spark, terms, boundary, description_col, key_col, raw_
     ).select(_fold(F.col("run")).alias("token"), "pattern", "skill", "skill_category")
     if len(joinable) <= BROADCAST_TERM_LIMIT:
         lex = F.broadcast(lex)
-    tokens = base.select(
-        F.col(key_col).alias("_key"),
-        desc.alias("_desc"),
-        F.explode(
-            F.array_distinct(F.filter(F.split(_fold(desc), f"(?U)[^\\p{{L}}\\p{{Nd}}_]+"), lambda t: F.length(t) > 0))
-        ).alias("token"),
+    # Tokens travel without their text: one (key, token) row per distinct word.
+    words = F.array_distinct(
+        F.filter(F.split(_fold(desc), f"(?U)[^\\p{{L}}\\p{{Nd}}_]+"), lambda t: F.length(t) > 0)
     )
-    found = (
+    tokens = explode_rows(listings.select(F.col(key_col).alias("_key"), words.alias("_words")), "_words", "token", "_key")
+    candidates = (
         tokens.join(lex, "token")
-        .where(F.expr("rlike(_desc, pattern)"))
         .groupBy("_key")
-        .agg(F.collect_list(F.struct("skill", "skill_category")).alias("_joined"))
+        .agg(F.collect_list(F.struct("pattern", "skill", "skill_category")).alias("_candidates"))
+    )
+    # Each description meets only its candidate terms, and moves once.
+    verified = F.transform(
+        F.filter(F.col("_candidates"), lambda c: F.regexp_like(desc, c["pattern"])),
+        lambda c: F.struct(c["skill"].alias("skill"), c["skill_category"].alias("skill_category")),
     )
     return (
-        base.join(found, base[key_col] == found["_key"], "left")
+        base.join(candidates, base[key_col] == candidates["_key"], "left")
         .withColumn(
             "skills",
-            F.concat(F.col("_inline"), F.coalesce(F.col("_joined"), F.array().cast(MENTIONS_TYPE))),
+            F.concat(F.col("_inline"), F.coalesce(verified, F.array().cast(MENTIONS_TYPE))),
         )
-        .drop("_inline", "_joined", "_key")
+        .drop("_inline", "_candidates", "_key")
     )
 
 
