@@ -7,18 +7,28 @@ lost executor never overwrites a table that is being read.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, read from the session."""
+    """The cluster's shared checkpoint folder, read from the session.
+
+    A cluster must name it in ``spark.checkpoint.dir``. A ``local[...]`` session,
+    whose executors share the driver's disk, gets a fresh scratch folder when
+    none is set.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
+            )
+        root = tempfile.mkdtemp(prefix="hirelens-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
