@@ -1,17 +1,20 @@
 """Incremental loads: arriving batch files or crawl fetches merged as they land.
 
-Both loads read their source with Structured Streaming and merge each
+Both loads read their source with Structured Streaming and handle each
 micro-batch in ``foreachBatch``:
 
 * invalid rows go to ``quarantine/epoch=N``;
-* the merged table, in register form (every field with the version that
-  wrote it), goes to ``state/epoch=N``, built from ``state/epoch=N-1``.
-
-Epoch ids are consecutive and a replayed epoch rewrites its own folder, so a
-restart after a failure at any point gives the same table, and the
-order-independent merge makes a late batch (one whose ids are older than
-batches already applied) land exactly as if it had arrived in order. Progress
-lives in the query's checkpoint; the stored table is never overwritten.
+* valid rows, reduced per id to register form (every field with the version
+  that wrote it), go to ``log/epoch=N``.
+
+A micro-batch therefore costs work in proportion to the batch, not to the
+stored table. Because merging registers is associative, commutative and
+idempotent, the current table is the stored table merged with every logged
+epoch, in any order: a late batch (older versions than batches already logged)
+lands exactly as if it had arrived in order, and a replayed epoch rewrites its
+own folder. Output of an unfinished attempt stays in the writer's temporary
+folder, which readers never see. Progress lives in the query's checkpoint; the
+stored table is never overwritten. ``compact`` folds the log into one snapshot.
 
 Exact distinct aggregates are not supported on streams, so marts are rebuilt
 in batch from the merged table rather than maintained in the stream.
@@ -28,7 +31,7 @@ from hirelens.operators import crawl as C
 from hirelens.operators import extract as X
 from hirelens.operators import merge as G
 from hirelens.sources import tables as T
-from hirelens.sources.storage import child_folders, path_exists, run_folder
+from hirelens.sources.storage import child_folders, run_folder
 
 CARD_ORDER = (("run_id", "bigint"), ("fetched_at", "timestamp_ntz"), ("fetch_id", "bigint"), ("card_no", "int"))
 
@@ -43,50 +46,40 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def _latest_epoch(spark: SparkSession, state_root: str) -> int | None:
-    epochs = [
-        int(name.split("=", 1)[1])
-        for name in child_folders(spark, state_root)
-        if name.startswith("epoch=") and path_exists(spark, f"{state_root}/{name}/_SUCCESS")
-    ]
-    return max(epochs) if epochs else None
-
-
 class RegisterTable:
-    """Snapshots of a merged listings table, one folder per applied micro-batch."""
+    """A stored listings table plus a log of merged micro-batches, one folder per epoch."""
 
     def __init__(self, spark: SparkSession, root: str, stored_path: str, order):
         self.spark, self.root, self.stored_path, self.order = spark, root, stored_path, order
 
-    def before(self, epoch: int) -> DataFrame:
-        """The table as it stood before ``epoch`` was applied."""
-        if epoch == 0:
-            stored = T.ensure_listings_table(self.spark, self.stored_path)
-            return G.versioned_table(stored, self.order)
-        return self.spark.read.parquet(f"{self.root}/state/epoch={epoch - 1}")
-
     def apply(self, epoch: int, updates: DataFrame, touched_at) -> None:
-        """Quarantine invalid rows and write ``state/epoch=N``; a replay rewrites the same folders."""
+        """Quarantine invalid rows and log the batch's registers; a replay rewrites the same folders."""
         tagged = updates.withColumn("reason", G.rejection_reason(updates)).persist()
         try:
             tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
                 f"{self.root}/quarantine/epoch={epoch}"
             )
             valid = tagged.where(F.col("reason").isNull())
-            merged = G.merge_registers(self.before(epoch), G.versioned_updates(valid, touched_at, self.order))
-            merged.write.mode("overwrite").parquet(f"{self.root}/state/epoch={epoch}")
+            batch = G.merge_registers(G.versioned_updates(valid, touched_at, self.order))
+            batch.write.mode("overwrite").parquet(f"{self.root}/log/epoch={epoch}")
         finally:
             tagged.unpersist()
 
+    def _registers(self) -> DataFrame:
+        stored = G.versioned_table(T.ensure_listings_table(self.spark, self.stored_path), self.order)
+        if not child_folders(self.spark, f"{self.root}/log"):
+            return G.merge_registers(stored)
+        log = self.spark.read.parquet(f"{self.root}/log").drop("epoch")
+        return G.merge_registers(stored, log.select(*stored.columns))
+
     def current(self) -> DataFrame:
-        """The merged table after the last applied micro-batch, as stored listings."""
-        epoch = _latest_epoch(self.spark, f"{self.root}/state")
-        registers = (
-            G.versioned_table(T.ensure_listings_table(self.spark, self.stored_path), self.order)
-            if epoch is None
-            else self.spark.read.parquet(f"{self.root}/state/epoch={epoch}")
-        )
-        return G.registers_to_listings(registers)
+        """The merged table: the stored table with every logged epoch applied."""
+        return G.registers_to_listings(self._registers())
+
+    def compact(self, path: str) -> DataFrame:
+        """Write the merged table as a new snapshot at ``path`` and return it."""
+        self.current().write.parquet(path)
+        return T.scan_listings(self.spark, path)
 
 
 def run_listing_updates_stream(
