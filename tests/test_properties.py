@@ -41,3 +41,27 @@ def test_merge_split_and_order_independent(spark, rows, split):
     assert sorted(map(tuple, G.registers_to_listings(whole).collect())) == sorted(
         map(tuple, G.registers_to_listings(parts).collect())
     )
+
+
+# Made-up text for the test: letters, digits and symbols that stress case folding
+# and word boundaries (dotted and dotless i, long s, Kelvin sign, accents, '#', '.').
+ALPHABET = list("aisSkKIP yhtonql_#.-9é") + ["İ", "ı", "ſ", "K", "Σ", "ß"]
+TERMS = ["python", "SQL", "sql", "Kiss", "is", "C#", ".NET", "A/B testing", "ski", "İs"]
+
+
+@settings(max_examples=25, deadline=None)
+@given(texts=st.lists(st.text(alphabet=ALPHABET, max_size=40), min_size=1, max_size=30))
+def test_prefilter_never_rejects_a_match(spark, texts):
+    from hirelens.functions.text import term_pattern
+    from hirelens.operators.matching import _ascii_fold
+
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, d string")
+    folded = _ascii_fold(F.col("d"))
+    checks = []
+    for n, term in enumerate(TERMS):
+        for boundary in ("word", "symbol"):
+            plain = F.col("d").rlike(term_pattern(term, boundary))
+            filtered = folded.contains(term.lower()) & plain if term.isascii() else plain
+            checks.append((plain == filtered).alias(f"t{n}{boundary}"))
+    for row in rows.select(*checks).collect():
+        assert all(row), row
