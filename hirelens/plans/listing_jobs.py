@@ -2,7 +2,7 @@
 
 Each job takes ``(spark, data_dir)``, reads the tables it needs from that
 folder and returns a lazy DataFrame; the caller decides whether to collect,
-show or write it. Report parameters default to the dashboard's default window:
+show or write it. Report parameters default to the standard report window:
 the 90 days up to the as-of date 2024-06-30.
 """
 
