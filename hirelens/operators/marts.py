@@ -237,6 +237,37 @@ def skill_salary(facts: DataFrame) -> DataFrame:
     )
 
 
+def skill_trends_by_category(facts: DataFrame) -> DataFrame:
+    """Listings per Monday week, listing category and skill (dated, categorised listings)."""
+    return (
+        _distinct_skill_rows(facts, "week_start", "listing_category")
+        .where(F.col("week_start").isNotNull() & F.col("listing_category").isNotNull())
+        .groupBy("week_start", "listing_category", "skill", "skill_category")
+        .agg(F.count(F.lit(1)).alias("listing_count"))
+    )
+
+
+def salary_by_category(facts: DataFrame) -> DataFrame:
+    """Pay by listing category: min, mean of per-listing means (cents, half-up), max, listings."""
+    return (
+        facts.where((F.size("salary_values") > 0) & F.col("listing_category").isNotNull())
+        .groupBy("listing_category")
+        .agg(
+            F.min("salary_min").alias("min_salary"),
+            F.avg("salary_mean").alias("_mean"),
+            F.max("salary_max").alias("max_salary"),
+            F.count(F.lit(1)).alias("priced_listings"),
+        )
+        .select(
+            "listing_category",
+            F.col("min_salary").cast(SALARY_VALUE).alias("min_salary"),
+            F.round("_mean", 2).try_cast("decimal(12,2)").alias("avg_salary"),
+            F.col("max_salary").cast(SALARY_VALUE).alias("max_salary"),
+            "priced_listings",
+        )
+    )
+
+
 MART_NAMES = (
     "mart_skill_frequency",
     "mart_weekly_trends",

@@ -113,6 +113,16 @@ def weekly_trends_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01)
     )
 
 
+def skill_trends_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly skill demand split by listing category."""
+    return M.skill_trends_by_category(_facts(spark, data_dir))
+
+
+def salary_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pay figures per listing category."""
+    return M.salary_by_category(_facts(spark, data_dir))
+
+
 def category_hiring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings per Monday week and listing category."""
     return M.category_hiring(_staged(spark, data_dir))

@@ -143,6 +143,9 @@ CATEGORY_HIRING_SQL = _with(STAGED, HIRING) + "SELECT * FROM hiring"
 COMPANY_HIRING_SQL = _with(STAGED) + """SELECT CAST(date_trunc('week', date_posted) AS DATE) AS week_start, company,
     count(DISTINCT id) AS listing_count
 FROM staged WHERE company IS NOT NULL AND date_posted IS NOT NULL GROUP BY 1, 2"""
+SKILL_TRENDS_BY_CATEGORY_SQL = _with(STAGED, MENTIONS) + """SELECT CAST(date_trunc('week', date_posted) AS DATE) AS week_start,
+    listing_category, skill, skill_category, count(DISTINCT listing_id) AS listing_count
+FROM mentions WHERE date_posted IS NOT NULL AND listing_category IS NOT NULL GROUP BY 1, 2, 3, 4"""
 CATEGORY_TOTALS_SQL = _with(STAGED, HIRING) + (
     f"SELECT category, sum(listing_count) AS listing_count FROM hiring "
     f"WHERE week_start BETWEEN {LO} AND {HI} GROUP BY category"
@@ -184,6 +187,20 @@ SKILL_LISTING_SALARY_SQL = _with(STAGED, MENTIONS, TOKENS) + f"""SELECT DISTINCT
     m.skill_category, p.date_posted, p.salary_min, {LISTING_AVG} AS salary_avg, p.salary_max
 FROM mentions m JOIN listing_pay p ON m.listing_id = p.listing_id"""
 SKILL_SALARY_SQL = _with(STAGED, MENTIONS, TOKENS, SKILL_PAY) + "SELECT * FROM skill_salary"
+SALARY_BY_CATEGORY_SQL = _with(STAGED, TOKENS) + """, by_category AS (
+    SELECT s.category AS listing_category, min(p.salary_min) AS min_salary, max(p.salary_max) AS max_salary,
+           sum(CAST(p.s10k AS HUGEINT) * CAST(100000000000000 AS HUGEINT) // p.n) AS q18, count(*) AS m
+    FROM listing_pay p JOIN staged s ON s.id = p.listing_id
+    WHERE s.category IS NOT NULL GROUP BY s.category
+)
+SELECT listing_category, CAST(min_salary AS DECIMAL(20,4)) AS min_salary,
+       CASE WHEN (2 * q18 + m * CAST(10000000000000000 AS HUGEINT)) // (2 * m * CAST(10000000000000000 AS HUGEINT))
+                 >= CAST(1000000000000 AS HUGEINT) THEN NULL
+            ELSE CAST(CAST((2 * q18 + m * CAST(10000000000000000 AS HUGEINT))
+                      // (2 * m * CAST(10000000000000000 AS HUGEINT)) AS DECIMAL(14,0))
+                 * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(12,2)) END AS avg_salary,
+       CAST(max_salary AS DECIMAL(20,4)) AS max_salary, m AS priced_listings
+FROM by_category"""
 SKILL_RANKINGS_SQL = _with(STAGED, MENTIONS, FREQUENCY) + f"""SELECT * FROM (
     SELECT CAST(row_number() OVER (ORDER BY listing_count DESC, skill, skill_category NULLS LAST) AS INTEGER)
            AS rank, skill, skill_category, listing_count
@@ -396,6 +413,8 @@ def reference_sql() -> dict[str, str]:
         "category_hiring": CATEGORY_HIRING_SQL,
         "category_totals": CATEGORY_TOTALS_SQL,
         "company_hiring": COMPANY_HIRING_SQL,
+        "skill_trends_by_category": SKILL_TRENDS_BY_CATEGORY_SQL,
+        "salary_by_category": SALARY_BY_CATEGORY_SQL,
         "skill_pairs": SKILL_PAIRS_SQL,
         "skill_cooccurrence": SKILL_COOCCURRENCE_SQL,
         "cooccurrence_bounds": COOCCURRENCE_BOUNDS_SQL,

@@ -7,8 +7,8 @@ micro-batch in ``foreachBatch``:
 * valid rows, reduced per id to register form (every field with the version
   that wrote it), go to ``log/epoch=N``.
 
-A micro-batch therefore costs work in proportion to the batch, not to the
-stored table. Because merging registers is associative, commutative and
+Each micro-batch is merged into the table on read (merge-on-read): it costs
+work in proportion to the batch, not to the stored table. Because merging registers is associative, commutative and
 idempotent, the current table is the stored table merged with every logged
 epoch, in any order: a late batch (older versions than batches already logged)
 lands exactly as if it had arrived in order, and a replayed epoch rewrites its
