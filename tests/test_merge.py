@@ -79,3 +79,14 @@ def test_collapse_and_unseen(spark):
     assert (got["x"]["title"], got["x"]["company"], got["x"]["first_batch_id"], got["x"]["last_batch_id"], got["x"]["updates"]) == ("T1", "B", 1, 2, 2)
     stored = _stored(spark, [("x", "T", None, None, None, None, None, None, None, T0)])
     assert [(r["id"], r["first_batch_id"], r["rows"]) for r in G.unseen_listings(updates, stored).collect()] == [("n", 1, 1)]
+
+
+def test_touched_only_merge_equals_full_merge(spark):
+    stored = _stored(
+        spark,
+        [("x", "X", "A", None, None, None, None, "$1", None, T0), ("y", "Y", None, None, None, None, None, None, None, T0)],
+    )
+    valid, _ = G.reject_invalid(_updates(spark, [(1, 1, "x", "X2", None, None, None), (1, 2, "n", "N", "C", "2024-01-01", None)]))
+    full = sorted(map(tuple, G.upsert_listings(stored, valid, NOW).collect()), key=repr)
+    assert sorted(map(tuple, G.upsert_touched(stored, valid, NOW).collect()), key=repr) == full
+    assert sorted(map(tuple, G.upsert_touched(stored, valid, NOW, limit=0).collect()), key=repr) == full

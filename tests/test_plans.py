@@ -42,3 +42,15 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     plan = _plan(listing_jobs.category_hiring(spark, small_dir))
     assert "description_raw" not in plan and "salary_raw" not in plan
     assert "IsNotNull(category)" in plan
+
+
+def test_load_leaves_untouched_rows_unshuffled(spark, small_dir):
+    import datetime as dt
+
+    from hirelens.operators import merge as G
+    from hirelens.sources import tables as T
+
+    stored = T.scan_listings(spark, f"{small_dir}/raw_listings.parquet")
+    valid, _ = G.reject_invalid(T.scan_listing_updates(spark, f"{small_dir}/listing_updates.parquet"))
+    plan = _plan(G.upsert_touched(stored, valid, dt.datetime(2024, 7, 1)))
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
