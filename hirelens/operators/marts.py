@@ -247,6 +247,23 @@ def skill_trends_by_category(facts: DataFrame) -> DataFrame:
     )
 
 
+def salary_trends(facts: DataFrame) -> DataFrame:
+    """Weekly mean pay per skill: mean of per-listing means (cents, half-up) of dated priced listings."""
+    priced = facts.where((F.size("salary_values") > 0) & F.col("week_start").isNotNull())
+    return (
+        _distinct_skill_rows(priced, "week_start", "salary_mean")
+        .groupBy("week_start", "skill", "skill_category")
+        .agg(F.avg("salary_mean").alias("_mean"), F.count(F.lit(1)).alias("priced_listings"))
+        .select(
+            "week_start",
+            "skill",
+            "skill_category",
+            F.round("_mean", 2).try_cast("decimal(12,2)").alias("avg_salary"),
+            "priced_listings",
+        )
+    )
+
+
 def salary_by_category(facts: DataFrame) -> DataFrame:
     """Pay by listing category: min, mean of per-listing means (cents, half-up), max, listings."""
     return (

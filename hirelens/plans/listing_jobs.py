@@ -118,6 +118,11 @@ def skill_trends_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.skill_trends_by_category(_facts(spark, data_dir))
 
 
+def salary_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly mean pay per skill."""
+    return M.salary_trends(_facts(spark, data_dir))
+
+
 def salary_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pay figures per listing category."""
     return M.salary_by_category(_facts(spark, data_dir))

@@ -187,6 +187,19 @@ SKILL_LISTING_SALARY_SQL = _with(STAGED, MENTIONS, TOKENS) + f"""SELECT DISTINCT
     m.skill_category, p.date_posted, p.salary_min, {LISTING_AVG} AS salary_avg, p.salary_max
 FROM mentions m JOIN listing_pay p ON m.listing_id = p.listing_id"""
 SKILL_SALARY_SQL = _with(STAGED, MENTIONS, TOKENS, SKILL_PAY) + "SELECT * FROM skill_salary"
+_AVG_CENTS = """CASE WHEN (2 * q18 + m * CAST(10000000000000000 AS HUGEINT)) // (2 * m * CAST(10000000000000000 AS HUGEINT))
+                 >= CAST(1000000000000 AS HUGEINT) THEN NULL
+            ELSE CAST(CAST((2 * q18 + m * CAST(10000000000000000 AS HUGEINT))
+                      // (2 * m * CAST(10000000000000000 AS HUGEINT)) AS DECIMAL(14,0))
+                 * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(12,2)) END"""
+SALARY_TRENDS_SQL = _with(STAGED, MENTIONS, TOKENS) + f""", dm AS (SELECT DISTINCT listing_id, skill, skill_category FROM mentions),
+weekly AS (
+    SELECT CAST(date_trunc('week', p.date_posted) AS DATE) AS week_start, dm.skill, dm.skill_category,
+           sum(CAST(p.s10k AS HUGEINT) * CAST(100000000000000 AS HUGEINT) // p.n) AS q18, count(*) AS m
+    FROM dm JOIN listing_pay p ON dm.listing_id = p.listing_id
+    WHERE p.date_posted IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT week_start, skill, skill_category, {_AVG_CENTS} AS avg_salary, m AS priced_listings FROM weekly"""
 SALARY_BY_CATEGORY_SQL = _with(STAGED, TOKENS) + """, by_category AS (
     SELECT s.category AS listing_category, min(p.salary_min) AS min_salary, max(p.salary_max) AS max_salary,
            sum(CAST(p.s10k AS HUGEINT) * CAST(100000000000000 AS HUGEINT) // p.n) AS q18, count(*) AS m
@@ -415,6 +428,7 @@ def reference_sql() -> dict[str, str]:
         "company_hiring": COMPANY_HIRING_SQL,
         "skill_trends_by_category": SKILL_TRENDS_BY_CATEGORY_SQL,
         "salary_by_category": SALARY_BY_CATEGORY_SQL,
+        "salary_trends": SALARY_TRENDS_SQL,
         "skill_pairs": SKILL_PAIRS_SQL,
         "skill_cooccurrence": SKILL_COOCCURRENCE_SQL,
         "cooccurrence_bounds": COOCCURRENCE_BOUNDS_SQL,
