@@ -80,12 +80,12 @@ def _stored_version(order) -> Column:
     return F.struct(F.lit(0).alias("tier"), *[F.lit(None).cast(t).alias(name) for name, t in order])
 
 
-def versioned_updates(valid: DataFrame, touched_at: Column, order=BATCH_ORDER) -> DataFrame:
+def versioned_updates(valid: DataFrame, touched_at: Column, order=BATCH_ORDER, keep: tuple = ()) -> DataFrame:
     """Valid update rows in the merge's register form.
 
     ``order`` lists the (column, type) pairs rows apply by. ``touched_at`` is
     the clock written to ``scraped_at`` of every id a row touches (a run time,
-    or the row's arrival time).
+    or the row's arrival time). ``keep`` names columns carried in front.
     """
     version = _version(order)
     cols = []
@@ -93,6 +93,7 @@ def versioned_updates(valid: DataFrame, touched_at: Column, order=BATCH_ORDER) -
         value = parse_update_date(F.col(c)) if c == "date_posted" else F.col(c)
         cols.append(F.struct(F.when(value.isNotNull(), version).alias("v"), value.alias("x")).alias(c))
     return valid.select(
+        *keep,
         "id",
         *cols,
         F.lit(None).cast("timestamp_ntz").alias("_base_scraped_at"),
@@ -115,12 +116,12 @@ def versioned_table(stored: DataFrame, order=BATCH_ORDER) -> DataFrame:
     )
 
 
-def merge_registers(*tables: DataFrame) -> DataFrame:
-    """Combine register tables by id: the newest version of each field wins."""
+def merge_registers(*tables: DataFrame, keys: tuple = ("id",)) -> DataFrame:
+    """Combine register tables by ``keys``: the newest version of each field wins."""
     rows = tables[0]
     for t in tables[1:]:
         rows = rows.unionByName(t)
-    return rows.groupBy("id").agg(
+    return rows.groupBy(*keys).agg(
         *[
             F.struct(F.max(F.col(f"{c}.v")).alias("v"), F.max_by(F.col(f"{c}.x"), F.col(f"{c}.v")).alias("x")).alias(c)
             for c in LISTING_VALUE_COLUMNS

@@ -5,7 +5,9 @@ micro-batch in ``foreachBatch``:
 
 * invalid rows go to ``quarantine/epoch=N``;
 * valid rows, reduced per id to register form (every field with the version
-  that wrote it), go to ``log/epoch=N``.
+  that wrote it), go to ``log/epoch=N`` (listing batches), or to
+  ``log_runs/run_id=R`` for crawl runs, where a run reprocessed from all of its
+  fetches replaces its earlier entry (dynamic partition overwrite).
 
 Each micro-batch is merged into the table on read (merge-on-read): it costs
 work in proportion to the batch, not to the stored table. Because merging registers is associative, commutative and
@@ -65,12 +67,34 @@ class RegisterTable:
         finally:
             tagged.unpersist()
 
+    def apply_by_run(self, updates: DataFrame, touched_at) -> None:
+        """Log registers per crawl run, replacing each given run's earlier entry.
+
+        ``updates`` must hold every row of the runs it names: the run's whole
+        view replaces what an earlier, partial view of it logged.
+        """
+        tagged = updates.withColumn("reason", G.rejection_reason(updates)).persist()
+        try:
+            replace = {"partitionOverwriteMode": "dynamic"}
+            tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").options(**replace).partitionBy(
+                "run_id"
+            ).parquet(f"{self.root}/quarantine_runs")
+            valid = tagged.where(F.col("reason").isNull())
+            registers = G.versioned_updates(valid, touched_at, self.order, keep=("run_id",))
+            G.merge_registers(registers, keys=("run_id", "id")).write.mode("overwrite").options(
+                **replace
+            ).partitionBy("run_id").parquet(f"{self.root}/log_runs")
+        finally:
+            tagged.unpersist()
+
     def _registers(self) -> DataFrame:
         stored = G.versioned_table(T.ensure_listings_table(self.spark, self.stored_path), self.order)
-        if not child_folders(self.spark, f"{self.root}/log"):
-            return G.merge_registers(stored)
-        log = self.spark.read.parquet(f"{self.root}/log").drop("epoch")
-        return G.merge_registers(stored, log.select(*stored.columns))
+        logs = [stored]
+        if child_folders(self.spark, f"{self.root}/log"):
+            logs.append(self.spark.read.parquet(f"{self.root}/log").drop("epoch").select(*stored.columns))
+        if child_folders(self.spark, f"{self.root}/log_runs"):
+            logs.append(self.spark.read.parquet(f"{self.root}/log_runs").drop("run_id").select(*stored.columns))
+        return G.merge_registers(*logs)
 
     def current(self) -> DataFrame:
         """The merged table: the stored table with every logged epoch applied."""
@@ -117,9 +141,9 @@ def stream_listing_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _crawl_batch(spark: SparkSession, index: DataFrame, detail_pages: DataFrame, out: str) -> DataFrame:
-    """Enriched cards of a micro-batch of index fetches, with the detail fetches of their runs.
+    """Enriched cards of crawl runs, from their index fetches and the detail fetches of those runs.
 
-    The batch's pages are read once into ``out`` (rewritten when the epoch replays).
+    The pages are read once into ``out`` (rewritten when the epoch replays).
     """
     runs = index.select("run_id").distinct()
     detail = detail_pages.join(runs, "run_id", "left_semi")
@@ -135,16 +159,21 @@ def run_crawled_pages_stream(
 ) -> DataFrame:
     """Extract, enrich and merge listings from index fetches stored since the last run.
 
-    A crawl run's index fetches should land together (one file per run); its
-    detail fetches are looked up in ``detail_path`` by run.
+    A micro-batch only names the crawl runs that received new index fetches;
+    every stored fetch of those runs is then read, so attempts and stop pages
+    are decided over whole runs even when a run's fetches arrive in several
+    files, and each reprocessed run's log entry replaces its earlier one.
     """
     table = RegisterTable(spark, root, stored_path, CARD_ORDER)
-    stream = spark.readStream.schema(T.INDEX_PAGES_SCHEMA).parquet(stream_path(spark, index_source))
+    source = stream_path(spark, index_source)
+    stream = spark.readStream.schema(T.INDEX_PAGES_SCHEMA).parquet(source)
 
     def apply(batch: DataFrame, epoch: int) -> None:
+        runs = batch.select("run_id").distinct()
+        index = T.scan_index_pages(spark, source).join(runs, "run_id", "left_semi")
         details = T.scan_detail_pages(spark, detail_path)
-        enriched = _crawl_batch(spark, batch, details, f"{root}/pages/epoch={epoch}")
-        table.apply(epoch, enriched, F.col("fetched_at"))
+        enriched = _crawl_batch(spark, index, details, f"{root}/pages/epoch={epoch}")
+        table.apply_by_run(enriched, F.col("fetched_at"))
 
     query = (
         stream.writeStream.foreachBatch(apply)

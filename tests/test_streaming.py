@@ -44,3 +44,28 @@ def test_stream_equals_batch_after_restart_and_late_batch(spark, scratch):
     x = {r["id"]: r for r in streamed.collect()}["x"]
     assert (x["title"], x["company"], str(x["date_posted"])) == ("Newest", "L", "2024-04-02")
     assert x["scraped_at"] == A + dt.timedelta(days=5)
+
+
+def test_crawl_stream_with_runs_split_across_files_equals_batch_ingest(spark, small_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from hirelens.operators import crawl as C
+    from hirelens.operators import extract as X
+    from hirelens.plans.mart_jobs import ingest_cards, read_crawl_once
+    from hirelens.sources import tables as T
+    from hirelens.streaming.incremental import run_crawled_pages_stream
+
+    index = T.scan_index_pages(spark, f"{small_dir}/index_pages.parquet")
+    detail = T.scan_detail_pages(spark, f"{small_dir}/detail_pages.parquet")
+    stored_path = f"{small_dir}/raw_listings.parquet"
+    landing = f"{scratch}/index_landing"
+    # Odd fetch ids land first and even ones later, so every run arrives in two parts.
+    index.where(F.col("fetch_id") % 2 == 1).write.parquet(landing, mode="append")
+    run_crawled_pages_stream(spark, landing, f"{small_dir}/detail_pages.parquet", stored_path, f"{scratch}/s")
+    index.where(F.col("fetch_id") % 2 == 0).write.parquet(landing, mode="append")
+    streamed = run_crawled_pages_stream(spark, landing, f"{small_dir}/detail_pages.parquet", stored_path, f"{scratch}/s")
+
+    index_read, detail_read = read_crawl_once(spark, index, detail, f"{scratch}/batch")
+    enriched = C.crawl_listings(index_read, detail_read, X.cards_of_read_pages(index_read))
+    batch = ingest_cards(spark, stored_path, enriched, f"{scratch}/batch")
+    assert sorted(map(tuple, streamed.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
