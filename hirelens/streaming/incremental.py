@@ -67,11 +67,13 @@ class RegisterTable:
         finally:
             tagged.unpersist()
 
-    def apply_by_run(self, updates: DataFrame, touched_at) -> None:
-        """Log registers per crawl run, replacing each given run's earlier entry.
+    def apply_by_run(self, updates: DataFrame, touched_at, runs: DataFrame) -> None:
+        """Log registers per crawl run, replacing the entries of every run in ``runs``.
 
-        ``updates`` must hold every row of the runs it names: the run's whole
-        view replaces what an earlier, partial view of it logged.
+        ``updates`` must hold every row of those runs: a run's whole view
+        replaces what an earlier, partial view of it logged. Each run also
+        writes one row without an id, so its entry is replaced even when its
+        whole view yields no valid card; readers skip such rows.
         """
         tagged = updates.withColumn("reason", G.rejection_reason(updates)).persist()
         try:
@@ -80,10 +82,15 @@ class RegisterTable:
                 "run_id"
             ).parquet(f"{self.root}/quarantine_runs")
             valid = tagged.where(F.col("reason").isNull())
-            registers = G.versioned_updates(valid, touched_at, self.order, keep=("run_id",))
-            G.merge_registers(registers, keys=("run_id", "id")).write.mode("overwrite").options(
-                **replace
-            ).partitionBy("run_id").parquet(f"{self.root}/log_runs")
+            registers = G.merge_registers(
+                G.versioned_updates(valid, touched_at, self.order, keep=("run_id",)), keys=("run_id", "id")
+            )
+            markers = runs.select(
+                "run_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in registers.schema.fields[1:]]
+            )
+            registers.unionByName(markers).write.mode("overwrite").options(**replace).partitionBy(
+                "run_id"
+            ).parquet(f"{self.root}/log_runs")
         finally:
             tagged.unpersist()
 
@@ -93,7 +100,8 @@ class RegisterTable:
         if child_folders(self.spark, f"{self.root}/log"):
             logs.append(self.spark.read.parquet(f"{self.root}/log").drop("epoch").select(*stored.columns))
         if child_folders(self.spark, f"{self.root}/log_runs"):
-            logs.append(self.spark.read.parquet(f"{self.root}/log_runs").drop("run_id").select(*stored.columns))
+            runs = self.spark.read.parquet(f"{self.root}/log_runs").where(F.col("id").isNotNull())
+            logs.append(runs.drop("run_id").select(*stored.columns))
         return G.merge_registers(*logs)
 
     def current(self) -> DataFrame:
@@ -173,7 +181,7 @@ def run_crawled_pages_stream(
         index = T.scan_index_pages(spark, source).join(runs, "run_id", "left_semi")
         details = T.scan_detail_pages(spark, detail_path)
         enriched = _crawl_batch(spark, index, details, f"{root}/pages/epoch={epoch}")
-        table.apply_by_run(enriched, F.col("fetched_at"))
+        table.apply_by_run(enriched, F.col("fetched_at"), runs)
 
     query = (
         stream.writeStream.foreachBatch(apply)
