@@ -49,7 +49,11 @@ def stream_path(spark: SparkSession, path: str) -> str:
 
 
 class RegisterTable:
-    """A stored listings table plus a log of merged micro-batches, one folder per epoch."""
+    """A stored listings table plus a log of merged micro-batches.
+
+    Listing batches log one folder per epoch; crawl runs log one partition per
+    run, replaced whenever the run is processed again.
+    """
 
     def __init__(self, spark: SparkSession, root: str, stored_path: str, order):
         self.spark, self.root, self.stored_path, self.order = spark, root, stored_path, order
@@ -105,7 +109,7 @@ class RegisterTable:
         return G.merge_registers(*logs)
 
     def current(self) -> DataFrame:
-        """The merged table: the stored table with every logged epoch applied."""
+        """The merged table: the stored table with every logged epoch and run applied."""
         return G.registers_to_listings(self._registers())
 
     def compact(self, path: str) -> DataFrame:
