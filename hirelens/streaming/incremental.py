@@ -152,17 +152,20 @@ def stream_listing_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _crawl_batch(spark: SparkSession, index: DataFrame, detail_pages: DataFrame, out: str) -> DataFrame:
-    """Enriched cards of crawl runs, from their index fetches and the detail fetches of those runs.
+def _crawl_runs(spark: SparkSession, root: str, epoch: int, batch: DataFrame, detail_pages: DataFrame) -> DataFrame:
+    """Enriched cards of the crawl runs a micro-batch touches, over all of their fetches.
 
-    The pages are read once into ``out`` (rewritten when the epoch replays).
+    The batch's new index fetches are read once into ``index_read/epoch=N``
+    (rewritten when the epoch replays); a run's earlier fetches come from the
+    compact rows of earlier epochs, so no index page is parsed twice. Detail
+    fetches of the runs are read into ``detail_read/epoch=N``.
     """
-    runs = index.select("run_id").distinct()
+    runs = batch.select("run_id").distinct()
+    X.read_index_pages(batch).write.mode("overwrite").parquet(f"{root}/index_read/epoch={epoch}")
+    index_read = spark.read.parquet(f"{root}/index_read").join(runs, "run_id", "left_semi").drop("epoch")
     detail = detail_pages.join(runs, "run_id", "left_semi")
-    X.read_index_pages(index).write.mode("overwrite").parquet(f"{out}/index_read")
-    X.read_detail_pages(detail).write.mode("overwrite").parquet(f"{out}/detail_read")
-    index_read = spark.read.parquet(f"{out}/index_read")
-    detail_read = spark.read.parquet(f"{out}/detail_read")
+    X.read_detail_pages(detail).write.mode("overwrite").parquet(f"{root}/detail_read/epoch={epoch}")
+    detail_read = spark.read.parquet(f"{root}/detail_read/epoch={epoch}")
     return C.crawl_listings(index_read, detail_read, X.cards_of_read_pages(index_read))
 
 
@@ -171,21 +174,19 @@ def run_crawled_pages_stream(
 ) -> DataFrame:
     """Extract, enrich and merge listings from index fetches stored since the last run.
 
-    A micro-batch only names the crawl runs that received new index fetches;
-    every stored fetch of those runs is then read, so attempts and stop pages
-    are decided over whole runs even when a run's fetches arrive in several
-    files, and each reprocessed run's log entry replaces its earlier one.
+    A micro-batch names the crawl runs that received new index fetches; each
+    such run is then decided over all of its fetches (the new ones read now,
+    earlier ones from their compact rows), so attempts and stop pages are right
+    even when a run's fetches arrive in several files, and each reprocessed
+    run's log entry replaces its earlier one.
     """
     table = RegisterTable(spark, root, stored_path, CARD_ORDER)
-    source = stream_path(spark, index_source)
-    stream = spark.readStream.schema(T.INDEX_PAGES_SCHEMA).parquet(source)
+    stream = spark.readStream.schema(T.INDEX_PAGES_SCHEMA).parquet(stream_path(spark, index_source))
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        runs = batch.select("run_id").distinct()
-        index = T.scan_index_pages(spark, source).join(runs, "run_id", "left_semi")
         details = T.scan_detail_pages(spark, detail_path)
-        enriched = _crawl_batch(spark, index, details, f"{root}/pages/epoch={epoch}")
-        table.apply_by_run(enriched, F.col("fetched_at"), runs)
+        enriched = _crawl_runs(spark, root, epoch, batch, details)
+        table.apply_by_run(enriched, F.col("fetched_at"), batch.select("run_id").distinct())
 
     query = (
         stream.writeStream.foreachBatch(apply)
