@@ -152,20 +152,40 @@ def stream_listing_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Most fetch or run ids a micro-batch broadcasts to pick pages without shuffling page bodies.
+ID_BROADCAST_LIMIT = 1_000_000
+
+
+def _pick(pages: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """Rows of ``pages`` whose ``key`` is in ``ids``; the id set is broadcast when its count allows."""
+    if ids.count() <= ID_BROADCAST_LIMIT:
+        ids = F.broadcast(ids)
+    return pages.join(ids, key, "left_semi")
+
+
 def _crawl_runs(spark: SparkSession, root: str, epoch: int, batch: DataFrame, detail_pages: DataFrame) -> DataFrame:
     """Enriched cards of the crawl runs a micro-batch touches, over all of their fetches.
 
-    The batch's new index fetches are read once into ``index_read/epoch=N``
-    (rewritten when the epoch replays); a run's earlier fetches come from the
-    compact rows of earlier epochs, so no index page is parsed twice. Detail
-    fetches of the runs are read into ``detail_read/epoch=N``.
+    The batch's new index fetches are read once into ``index_read/epoch=N``;
+    detail fetches of its runs not read by an earlier epoch go to
+    ``detail_read/epoch=N`` (both rewritten when the epoch replays). Earlier
+    fetches of the runs come from the compact rows of earlier epochs, so no page
+    is parsed twice.
     """
     runs = batch.select("run_id").distinct()
     X.read_index_pages(batch).write.mode("overwrite").parquet(f"{root}/index_read/epoch={epoch}")
     index_read = spark.read.parquet(f"{root}/index_read").join(runs, "run_id", "left_semi").drop("epoch")
-    detail = detail_pages.join(runs, "run_id", "left_semi")
-    X.read_detail_pages(detail).write.mode("overwrite").parquet(f"{root}/detail_read/epoch={epoch}")
-    detail_read = spark.read.parquet(f"{root}/detail_read/epoch={epoch}")
+
+    wanted = _pick(detail_pages.select("fetch_id", "run_id"), runs, "run_id").select("fetch_id")
+    if child_folders(spark, f"{root}/detail_read"):
+        earlier = spark.read.parquet(f"{root}/detail_read").where(F.col("epoch") < epoch).select("fetch_id")
+        wanted = wanted.join(earlier, "fetch_id", "left_anti")
+    X.read_detail_pages(_pick(detail_pages, wanted, "fetch_id")).write.mode("overwrite").parquet(
+        f"{root}/detail_read/epoch={epoch}"
+    )
+    detail_read = (
+        spark.read.parquet(f"{root}/detail_read").where(F.col("epoch") <= epoch).join(runs, "run_id", "left_semi").drop("epoch")
+    )
     return C.crawl_listings(index_read, detail_read, X.cards_of_read_pages(index_read))
 
 
