@@ -76,13 +76,18 @@ class RegisterTable:
 
         ``updates`` must hold every row of those runs: a run's whole view
         replaces what an earlier, partial view of it logged. Each run also
-        writes one row without an id, so its entry is replaced even when its
-        whole view yields no valid card; readers skip such rows.
+        writes one row without an id (and one quarantine row without a reason),
+        so its entries are replaced even when its whole view yields no valid or
+        no rejected card; readers skip such rows.
         """
         tagged = updates.withColumn("reason", G.rejection_reason(updates)).persist()
         try:
             replace = {"partitionOverwriteMode": "dynamic"}
-            tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").options(**replace).partitionBy(
+            rejected = tagged.where(F.col("reason").isNotNull())
+            rejected_markers = runs.select(
+                "run_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in rejected.schema if f.name != "run_id"]
+            ).select(*rejected.columns)
+            rejected.unionByName(rejected_markers).write.mode("overwrite").options(**replace).partitionBy(
                 "run_id"
             ).parquet(f"{self.root}/quarantine_runs")
             valid = tagged.where(F.col("reason").isNull())
@@ -108,6 +113,17 @@ class RegisterTable:
             logs.append(runs.drop("run_id").select(*stored.columns))
         return G.merge_registers(*logs)
 
+    def quarantined(self) -> DataFrame | None:
+        """Rejected rows with their reason (per-run entries reflect each run's latest view)."""
+        parts = []
+        if child_folders(self.spark, f"{self.root}/quarantine"):
+            parts.append(self.spark.read.parquet(f"{self.root}/quarantine").drop("epoch"))
+        if child_folders(self.spark, f"{self.root}/quarantine_runs"):
+            parts.append(self.spark.read.parquet(f"{self.root}/quarantine_runs").where(F.col("reason").isNotNull()))
+        if not parts:
+            return None
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
+
     def current(self) -> DataFrame:
         """The merged table: the stored table with every logged epoch and run applied."""
         return G.registers_to_listings(self._registers())

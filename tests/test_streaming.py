@@ -69,3 +69,23 @@ def test_crawl_stream_with_runs_split_across_files_equals_batch_ingest(spark, sm
     enriched = C.crawl_listings(index_read, detail_read, X.cards_of_read_pages(index_read))
     batch = ingest_cards(spark, stored_path, enriched, f"{scratch}/batch")
     assert sorted(map(tuple, streamed.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
+
+
+def test_crawl_stream_quarantine_reflects_latest_run_view(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from hirelens.sources.tables import LISTINGS_SCHEMA
+    from hirelens.streaming.incremental import CARD_ORDER, RegisterTable
+
+    stored = f"{scratch}/stored"
+    spark.createDataFrame([], LISTINGS_SCHEMA).write.parquet(stored)
+    table = RegisterTable(spark, f"{scratch}/t", stored, CARD_ORDER)
+    cols = "run_id long, fetched_at timestamp_ntz, fetch_id long, card_no int, id string, title string, company string, category string, date_posted string, url string, location_restriction string, salary_raw string, description_raw string"
+    runs = spark.createDataFrame([(7,)], "run_id long")
+    partial = spark.createDataFrame([(7, A, 1, 1, "a", None, None, None, None, None, None, None, None)], cols)
+    table.apply_by_run(partial, F.col("fetched_at"), runs)
+    assert table.quarantined().count() == 1
+    whole = spark.createDataFrame([(7, A, 1, 1, "a", "Title", None, None, "2024-01-01", None, None, None, None)], cols)
+    table.apply_by_run(whole, F.col("fetched_at"), runs)
+    assert table.quarantined().count() == 0
+    assert [r["title"] for r in table.current().collect()] == ["Title"]
