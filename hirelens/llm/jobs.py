@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.llm.byte_bpe import encoding_digests
+from hirelens.llm.chunk_dedup import repeated_passages
+from hirelens.llm.decontamination import find_leaks
 from hirelens.llm.line_quality import judge_quality
 from hirelens.llm.shuffled_shards import read_shards, write_shuffled
 from hirelens.llm.simhash import near_duplicates
@@ -76,3 +78,13 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "token_files")
     write_token_files(_read(spark, data_dir, "documents"), folder, END_OF_DOCUMENT)
     return with_checksums(read_token_files(spark, folder))
+
+
+def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of each document that an earlier document already holds."""
+    return repeated_passages(_read(spark, data_dir, "documents")).drop("text_hash")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark passage, whole or with a few edits."""
+    return find_leaks(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
