@@ -27,9 +27,12 @@ BITMAP_BITS = 20
 LEAK_SCHEMA = "doc_id long, item_id long, edits int, start long, n_bytes long"
 
 
+PUNCTUATION_TO_SPACE = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
+
+
 def plain(text: bytes) -> bytes:
-    """A text in lower case (A-Z) with single spaces."""
-    return b" ".join(text.lower().split())
+    """A text's words in lower case (A-Z), without ASCII punctuation, joined by single spaces."""
+    return b" ".join(text.lower().translate(PUNCTUATION_TO_SPACE).split())
 
 
 def gram_codes(data: bytes) -> np.ndarray:
@@ -142,7 +145,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item it holds with at most one edit in 20 bytes.
 
     Columns: doc_id, item_id, edits, and start and n_bytes of the match in the document's
-    lower-cased text with single spaces. Items under 24 bytes are too short to tell a leak
+    lower-cased words (see ``plain``). Items under 24 bytes are too short to tell a leak
     from chance and are not searched. Null texts hold nothing; null and repeated ids pass
     through; other columns are ignored.
     """

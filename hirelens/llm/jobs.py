@@ -11,6 +11,7 @@ from hirelens.llm.decontamination import find_leaks
 from hirelens.llm.line_quality import judge_quality
 from hirelens.llm.shuffled_shards import read_shards, write_shuffled
 from hirelens.llm.simhash import near_duplicates
+from hirelens.llm.suffix_dedup import remove_repeats
 from hirelens.llm.token_counts import count_tokens
 from hirelens.llm.token_files import read_token_files, with_checksums, write_token_files
 from hirelens.llm.url_rules import judge_urls
@@ -65,7 +66,9 @@ def shuffled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of every document and whether the quality rules keep it."""
-    return judge_quality(_read(spark, data_dir, "documents")).drop("row", "host", "removed_lines")
+    return judge_quality(_read(spark, data_dir, "documents")).drop(
+        "row", "text_hash", "host", "removed_lines"
+    )
 
 
 def byte_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +91,8 @@ def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark passage, whole or with a few edits."""
     return find_leaks(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+
+
+def repeated_document_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document keeps without the 50-byte strings of earlier documents."""
+    return remove_repeats(_read(spark, data_dir, "documents"))

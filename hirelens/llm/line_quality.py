@@ -122,7 +122,7 @@ def boilerplate_lines(features: DataFrame) -> DataFrame:
 def judge_quality(docs: DataFrame) -> DataFrame:
     """The measures and the verdict per row of ``docs`` (doc_id, text, source).
 
-    Returns ``row`` (a row number of its own), doc_id, host, n_words, word_chars, n_symbols,
+    Returns ``row`` (a row number of its own), doc_id, text_hash, host, n_words, word_chars, n_symbols,
     n_dup_lines, n_repeat_words, base_failed, removed_lines (hashes of the lines to cut) and
     kept. A null text has no words and fails. Repeated rows are judged one by one.
     """
@@ -150,6 +150,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     return features.join(cut, "row", "left").select(
         "row",
         "doc_id",
+        "text_hash",
         "host",
         "n_words",
         "word_chars",
@@ -160,3 +161,23 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         "removed_lines",
         (~failed & (left * 100 >= chars * MIN_LEFT_PERCENT)).alias("kept"),
     )
+
+
+def keep_good_text(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that pass, without the boilerplate lines other documents keep.
+
+    Rows that repeat both id and text share the verdict of the first of them.
+    """
+    verdicts = judge_quality(docs).filter("kept").groupBy("doc_id", "text_hash").agg(
+        F.min_by("removed_lines", "row").alias("removed_lines")
+    )
+    verdicts = verdicts.withColumnsRenamed({"doc_id": "judged_id", "text_hash": "judged_hash"})
+    kept = docs.join(
+        verdicts,
+        F.col("doc_id").eqNullSafe(F.col("judged_id")) & (F.xxhash64("text") == F.col("judged_hash")),
+    )
+    lines = F.filter(
+        F.split("text", "\n"), lambda line: ~F.array_contains("removed_lines", line_hash(line))
+    )
+    text = F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
+    return kept.withColumn("text", text).select(docs.columns)
