@@ -49,6 +49,8 @@ def banded_distance(passage: bytes, region: bytes, edits: int) -> tuple[int, int
 
     None above ``edits``. The part may start at any of the band's diagonals.
     """
+    if len(region) < len(passage) - edits:
+        return None
     width = len(region) - len(passage) + 2 * edits + 1
     data = np.frombuffer(region, np.uint8)
     steps = np.arange(width)

@@ -64,6 +64,8 @@ def test_aligned_distance_is_the_edit_distance():
         true = edit_distance_to_part(passage.encode(), region.encode())
         found = banded_distance(passage.encode(), region.encode(), 6)
         assert found is None if true > 6 else found[0] == true
+    assert banded_distance(b"a longer passage", b"a", 3) is None
+    assert banded_distance(b"a longer passage", b"", 3) is None
 
 
 def test_leaks_within_the_edit_budget_are_found(spark):
