@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm.byte_bpe import decode_ids, encode_texts
+from hirelens.llm.byte_bpe import encode_and_decode
 from hirelens.llm.chunk_dedup import cut_passages, repeated_passages
 from hirelens.llm.decontamination import find_leaks, without_leaks
 from hirelens.llm.line_quality import keep_good_text
@@ -45,7 +45,7 @@ def benchmark_removal(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def encoding(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, with the text that they decode to."""
-    return decode_ids(encode_texts(docs)).select(
+    return encode_and_decode(docs).select(
         "doc_id", F.size("ids").alias("n_tokens"), "ids", F.col("decoded").cast("string").alias("text")
     )
 

@@ -29,6 +29,8 @@ SPLIT_PATTERN = (
 # A space before anything but white space always begins a piece.
 SURE_BREAK = re.compile(r" (?=\S)")
 
+DECODED_SCHEMA = "doc_id long, ids array<int>, decoded binary"
+
 
 class Ranks:
     """A rank file: token bytes and ids, and which tokens may stand next to each other."""
@@ -68,7 +70,7 @@ class Ranks:
         """
         known = self.neighbours.get((left, right))
         if known is None:
-            if len(self.neighbours) >= 500_000:
+            if len(self.neighbours) > 250_000:
                 self.neighbours.clear()
             known = self.neighbours[left, right] = self._can_follow(left, right)
         return known
@@ -148,8 +150,8 @@ class ByteEncoder:
     def __init__(self, content: bytes):
         self.ranks = Ranks(content)
         self.pieces = regex.compile(SPLIT_PATTERN)
-        self.by_piece = BoundedCache(self._encode_piece)
-        self.by_chunk = BoundedCache(self._encode_chunk)
+        self.by_piece = BoundedCache(self._encode_piece, limit=250_000)
+        self.by_chunk = BoundedCache(self._encode_chunk, limit=500_000)
 
     def _encode_piece(self, piece: bytes) -> bytes:
         ids = self.ranks.ids
@@ -171,15 +173,35 @@ def byte_encoder(content: bytes) -> ByteEncoder:
     return ByteEncoder(content)
 
 
+def _read(path: str | None) -> bytes:
+    with open(tokenizer_file(path, "byte_bpe_50k.tiktoken"), "rb") as file:
+        return file.read()
+
+
 def packed_lists(packed: list[bytes]) -> pa.ListArray:
     """Arrow lists of the 32-bit integers that each element packs."""
     ends = np.cumsum([0, *(len(ids) // 4 for ids in packed)], dtype=np.int32)
     return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), np.int32))
 
 
-def _read(path: str | None) -> bytes:
-    with open(tokenizer_file(path, "byte_bpe_50k.tiktoken"), "rb") as file:
-        return file.read()
+def _encoded(batches: Iterator[pa.RecordBatch], content: bytes) -> Iterator[pa.RecordBatch]:
+    """Batches of doc_id and text as batches of doc_id and ids."""
+    encoder = byte_encoder(content)
+    for batch in batches:
+        for rows in text_slices(batch):
+            ids = packed_lists([encoder.encode(text.decode()) for text in encoded_texts(rows)])
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), ids], ["doc_id", "ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], content: bytes) -> Iterator[pa.RecordBatch]:
+    """Batches of doc_id and ids with the bytes that the ids stand for."""
+    token = byte_encoder(content).ranks.tokens.__getitem__
+    for batch in batches:
+        for start in range(0, batch.num_rows, 1000):
+            rows = batch.slice(start, 1000)
+            texts = [b"".join(map(token, ids.as_py() or ())) for ids in rows.column("ids")]
+            columns = [*rows.columns, pa.array(texts, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"])
 
 
 def encode_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
@@ -190,16 +212,10 @@ def encode_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
     through; other columns are ignored.
     """
     content = docs.sparkSession.sparkContext.broadcast(_read(path))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_encoder(content.value)
-        for batch in batches:
-            for rows in text_slices(batch):
-                ids = packed_lists([encoder.encode(t.decode()) for t in encoded_texts(rows)])
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), ids], ["doc_id", "ids"])
-
     source = docs.selectExpr("cast(doc_id as long) doc_id", "text")
-    return source.mapInArrow(encode, "doc_id long, ids array<int>")
+    return source.mapInArrow(
+        lambda batches: _encoded(batches, content.value), "doc_id long, ids array<int>"
+    )
 
 
 def decode_ids(encoded: DataFrame, path: str | None = None) -> DataFrame:
@@ -208,19 +224,17 @@ def decode_ids(encoded: DataFrame, path: str | None = None) -> DataFrame:
     Null ids decode to no bytes.
     """
     content = encoded.sparkSession.sparkContext.broadcast(_read(path))
+    return encoded.select("doc_id", "ids").mapInArrow(
+        lambda batches: _decoded(batches, content.value), DECODED_SCHEMA
+    )
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = byte_encoder(content.value).ranks.tokens.__getitem__
-        for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                rows = batch.slice(start, 1000)
-                texts = [b"".join(map(token, ids.as_py() or ())) for ids in rows.column("ids")]
-                yield pa.RecordBatch.from_arrays(
-                    [*rows.columns, pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"]
-                )
 
-    source = encoded.select("doc_id", "ids")
-    return source.mapInArrow(decode, "doc_id long, ids array<int>, decoded binary")
+def encode_and_decode(docs: DataFrame, path: str | None = None) -> DataFrame:
+    """``decode_ids`` of ``encode_texts`` in one pass, so a task needs a single Python worker."""
+    content = docs.sparkSession.sparkContext.broadcast(_read(path))
+    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(
+        lambda batches: _decoded(_encoded(batches, content.value), content.value), DECODED_SCHEMA
+    )
 
 
 def encoding_digests(docs: DataFrame, path: str | None = None) -> DataFrame:
@@ -229,7 +243,7 @@ def encoding_digests(docs: DataFrame, path: str | None = None) -> DataFrame:
     Columns: doc_id, n_tokens, ids_sha256 (of the decimal ids joined by spaces) and
     decoded_sha256 (of the decoded bytes).
     """
-    return decode_ids(encode_texts(docs, path), path).select(
+    return encode_and_decode(docs, path).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -58,6 +58,14 @@ def test_byte_encoding_matches_the_library_and_decodes_exactly(spark):
     assert in_order(found) == sorted(expected, key=repr)
 
 
+def test_decoding_stored_ids(spark):
+    docs = spark.createDataFrame(rows(), SCHEMA)
+    decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(docs))
+    assert in_order(decoded.selectExpr("doc_id", "cast(decoded AS string)")) == sorted(
+        ((doc_id, text or "") for doc_id, text, *_ in rows()), key=repr
+    )
+
+
 def test_prefix_table_survives_appends_and_edits():
     with open(vocabulary("byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = byte_bpe.Ranks(file.read())
