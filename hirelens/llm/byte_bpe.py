@@ -98,24 +98,25 @@ class PrefixTable:
         self.ranks, self.piece, self.last = ranks, b"", [b""]
         self.append(piece)
 
-    def _last_token(self, end: int) -> bytes:
+    def _extend(self, stop: int) -> None:
+        """Find the last token of each further prefix, up to ``stop`` bytes."""
         ranks, piece, last = self.ranks, self.piece, self.last
-        ids, neighbours = ranks.ids, ranks.neighbours
-        for start in range(max(0, end - ranks.longest), end):
-            token = piece[start:end]
-            if token in ids:
-                if not start:
-                    if len(ranks.split(token)) <= 2:
-                        return token
-                elif neighbours.get((last[start], token)) or ranks.can_follow(last[start], token):
-                    return token
-        raise ValueError("the ranks lack a single byte")
+        ids, known, longest = ranks.ids, ranks.neighbours.get, ranks.longest
+        for end in range(len(last), stop + 1):
+            for start in range(end - longest if end > longest else 0, end):
+                token = piece[start:end]
+                if token in ids:
+                    if not start:
+                        if len(ranks.split(token)) <= 2:
+                            break
+                    elif known((last[start], token)) or ranks.can_follow(last[start], token):
+                        break
+            last.append(token)  # a single byte at least always fits
 
     def append(self, more: bytes) -> None:
         """Add bytes at the end; no earlier prefix changes."""
         self.piece += more
-        for end in range(len(self.last), len(self.piece) + 1):
-            self.last.append(self._last_token(end))
+        self._extend(len(self.piece))
 
     def replace(self, start: int, stop: int, new: bytes) -> None:
         """Put ``new`` in place of ``piece[start:stop]`` and mend the table behind it.
@@ -128,7 +129,7 @@ class PrefixTable:
         self.last = old[: start + 1]
         same = 0
         for end in range(start + 1, len(self.piece) + 1):
-            self.last.append(self._last_token(end))
+            self._extend(end)
             past_edit = end > start + len(new)
             same = same + 1 if past_edit and self.last[end] == old[end - shift] else 0
             if same >= self.ranks.longest:

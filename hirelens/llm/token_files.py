@@ -7,12 +7,12 @@ the metadata alone, or the tokens of a range of documents, without reading the r
 
 from __future__ import annotations
 
-import os
 import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,13 +36,18 @@ class WordEncoder:
     """Encodes texts with a ``tokenizers`` file whose tokens never span white space."""
 
     def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self.tokenizer = Tokenizer.from_str(definition)
-        self.by_word = BoundedCache(lambda word: self._encode([word])[0], limit=700_000)
+        self.by_word = BoundedCache(lambda word: self._encode([word])[0], limit=600_000)
 
     def _encode(self, words: list[bytes]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [array("i", e.ids).tobytes() for e in found]
+        """Packed ids of each word, from one call: calls cost far more than words."""
+        texts = [word.decode() for word in words]
+        found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        ids = np.array(found.ids, np.int32)
+        begins = np.array([start for start, _ in found.offsets], np.int64)
+        ends = np.cumsum([len(text) + 1 for text in texts])
+        cuts = np.searchsorted(begins, ends).tolist()
+        return [ids[a:b].tobytes() for a, b in zip([0, *cuts], cuts)]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Packed 32-bit ids of each UTF-8 text. Words not met before are encoded together."""
@@ -51,8 +56,8 @@ class WordEncoder:
         if len(self.by_word) + len(new) > self.by_word.limit:
             self.by_word.clear()
             new = [w for w in set().union(*split) if len(w) < 256]
-        for start in range(0, len(new), 5000):
-            words = new[start : start + 5000]
+        for start in range(0, len(new), 1000):
+            words = new[start : start + 1000]
             self.by_word.update(zip(words, self._encode(words)))
         return [b"".join(map(self.by_word.__getitem__, words)) for words in split]
 
