@@ -50,13 +50,8 @@ SALARY_TOKEN_PATTERN = r"([0-9][0-9,]*(?:\.[0-9]+)?\s*[kK]?)"
 ISO_DAY_PATTERN = r"(?s)^[0-9]{4}-[0-9]{2}-[0-9]{2}(T.*)?$"
 
 
-def quote_literal(text: str) -> str:
-    r"""Quote text for a Java regex, like ``Pattern.quote`` (``\Q...\E``)."""
-    return r"\Q" + text.replace(r"\E", r"\E\\E\Q") + r"\E"
-
-
-def term_pattern(term: str, boundary: str = "word") -> str:
-    """Java regex that finds ``term`` case-insensitively as a whole word.
+def pattern_around_term(term: Column, boundary: str = "word") -> Column:
+    """Java regex, per row, that finds ``term`` case-insensitively as a whole word.
 
     ``boundary="word"``: the occurrence must start and end with a word
     character and have no word character just before or after it, so a term
@@ -64,14 +59,15 @@ def term_pattern(term: str, boundary: str = "word") -> str:
     ``boundary="symbol"``: only the neighbours are checked, so ``C#`` matches
     ``C# only`` but not ``C#9``.
     """
-    body = quote_literal(term)
-    if boundary == "word":
-        return (
-            f"(?iu)(?<!{WORD_CHAR})(?={WORD_CHAR}){body}(?<={WORD_CHAR})(?!{WORD_CHAR})"
-        )
-    if boundary == "symbol":
-        return f"(?iu)(?<!{WORD_CHAR}){body}(?!{WORD_CHAR})"
-    raise ValueError(f"unknown boundary rule: {boundary!r}")
+    inside = {"word": (f"(?={WORD_CHAR})", f"(?<={WORD_CHAR})"), "symbol": ("", "")}
+    if boundary not in inside:
+        raise ValueError(f"unknown boundary rule: {boundary!r}")
+    before, after = inside[boundary]
+    return F.concat(
+        F.lit(f"(?iu)(?<!{WORD_CHAR}){before}\\Q"),
+        F.replace(term, F.lit(r"\E"), F.lit(r"\E\\E\Q")),
+        F.lit(f"\\E{after}(?!{WORD_CHAR})"),
+    )
 
 
 def py_strip(col: Column) -> Column:

@@ -18,43 +18,71 @@ from hirelens.functions.text import salary_token_texts, salary_token_value, week
 from hirelens.operators.matching import explode_rows, tag_listings
 
 SALARY_VALUE = "decimal(20,4)"
-# Per-listing mean carried at 15 decimals so that later means round only once.
-EXACT_MEAN = "decimal(37,15)"
+# Pay values have 4 decimals; sums of them are added up as whole ten-thousandths.
+WHOLE = "decimal(38,0)"
 
 
-def listing_facts(staged: DataFrame, lexicon: DataFrame, boundary: str = "word", plan: str = "auto") -> DataFrame:
-    """One row per staged listing with everything the marts need.
+def pay_facts(staged: DataFrame) -> DataFrame:
+    """Dates, category and pay figures of each staged listing.
 
-    Columns: ``listing_id, date_posted, week_start, listing_category,
-    skills`` (matching lexicon rows, repeats kept), ``salary_values`` (pay
-    values in text order), ``salary_min, salary_max, salary_mean``.
+    ``salary_values`` holds the pay values in text order; ``salary_total`` and
+    ``salary_count`` keep the mean as an exact fraction.
     """
-    base = staged.select(
+    values = F.transform(salary_token_texts(F.col("salary_raw")), salary_token_value)
+    present = F.filter(F.col("salary_values"), lambda v: v.isNotNull())
+    total = F.aggregate(present, F.lit(0).cast("decimal(26,4)"), lambda acc, v: (acc + v).cast("decimal(26,4)"))
+    return staged.withColumn("salary_values", values).select(
         F.col("id").alias("listing_id"),
         "date_posted",
+        week_start(F.col("date_posted")).alias("week_start"),
         F.col("category").alias("listing_category"),
-        "description_raw",
-        "salary_raw",
+        *(["skills"] if "skills" in staged.columns else []),
+        "salary_values",
+        F.array_min(present).alias("salary_min"),
+        F.array_max(present).alias("salary_max"),
+        total.alias("salary_total"),
+        F.size(present).alias("salary_count"),
     )
-    tagged = tag_listings(base, lexicon, boundary, plan, key_col="listing_id")
-    values = F.transform(salary_token_texts(F.col("salary_raw")), salary_token_value)
-    present = F.filter(F.col("salary_values"), lambda v: v.isNotNull())
-    total = F.aggregate(present, F.lit(0).cast("decimal(26,4)"), lambda acc, v: (acc + v).cast("decimal(26,4)"))
+
+
+def listing_facts(staged: DataFrame, lexicon: DataFrame, boundary: str = "word") -> DataFrame:
+    """:func:`pay_facts` with ``skills``, the matching lexicon rows (repeats kept), per listing."""
+    columns = staged.select("id", "date_posted", "category", "description_raw", "salary_raw")
+    return pay_facts(tag_listings(columns, lexicon, boundary))
+
+
+def _mean_pay(priced: DataFrame, *keys: str, **figures: tuple) -> DataFrame:
+    """Mean of the listings' mean pay per group, rounded once (half-up, to cents).
+
+    Listings are first summed by their number of pay values; the few sums of a group are
+    then added over a common denominator, so the mean is exact until it is rounded. A mean
+    of 10^10 or more does not fit ``decimal(12,2)`` and is null. ``figures`` are further
+    columns: a name and its (function, column), a minimum or a maximum.
+    """
+    sums = priced.groupBy(*keys, "salary_count").agg(
+        F.sum((F.col("salary_total") * 10_000).cast(WHOLE)).cast(WHOLE).alias("total"),
+        F.count(F.lit(1)).alias("listings"),
+        *[function(column).alias(name) for name, (function, column) in figures.items()],
+    )
+    groups = sums.groupBy(*keys).agg(
+        F.collect_list(F.struct(F.col("salary_count").cast(WHOLE).alias("n"), "total")).alias("parts"),
+        F.sum("listings").alias("priced_listings"),
+        *[function(name).alias(name) for name, (function, _) in figures.items()],
+    )
+    fraction = F.expr(
+        f"""aggregate(parts, named_struct('top', cast(0 as {WHOLE}), 'bottom', cast(1 as {WHOLE})), (sum, part) ->
+        if(sum.bottom % part.n = 0,
+           named_struct('top', cast(sum.top + part.total * cast(sum.bottom div part.n as {WHOLE}) as {WHOLE}),
+                        'bottom', sum.bottom),
+           named_struct('top', cast(sum.top * part.n + part.total * sum.bottom as {WHOLE}),
+                        'bottom', cast(sum.bottom * part.n as {WHOLE}))))"""
+    )
+    # Cents are hundreds of ten-thousandths; adding half a cent rounds up.
+    cents = F.expr("(2 * sum.top + 100 * sum.bottom * priced_listings) div (200 * sum.bottom * priced_listings)")
     return (
-        tagged.withColumn("salary_values", values)
-        .select(
-            "listing_id",
-            "date_posted",
-            week_start(F.col("date_posted")).alias("week_start"),
-            "listing_category",
-            "skills",
-            "salary_values",
-            F.array_min(present).alias("salary_min"),
-            F.array_max(present).alias("salary_max"),
-            F.when(
-                F.size(present) > 0, (total / F.size(present).cast("decimal(10,0)")).cast(EXACT_MEAN)
-            ).alias("salary_mean"),
-        )
+        groups.withColumn("sum", fraction)
+        .withColumn("avg_salary", (cents.cast("decimal(20,0)") * F.lit(0.01).cast("decimal(3,2)")).try_cast("decimal(12,2)"))
+        .drop("parts", "sum")
     )
 
 
@@ -154,8 +182,8 @@ def salary_tokens(facts: DataFrame) -> DataFrame:
     )
 
 
-def _rounded_mean(col: str = "salary_mean") -> Column:
-    return F.round(F.col(col), 6).cast("decimal(26,6)")
+def _listing_mean() -> Column:
+    return F.round(F.col("salary_total") / F.col("salary_count").cast("decimal(10,0)"), 6).cast("decimal(26,6)")
 
 
 def listing_salary(facts: DataFrame) -> DataFrame:
@@ -164,7 +192,7 @@ def listing_salary(facts: DataFrame) -> DataFrame:
         "listing_id",
         "date_posted",
         F.col("salary_min").cast(SALARY_VALUE).alias("salary_min"),
-        _rounded_mean().alias("salary_avg"),
+        _listing_mean().alias("salary_avg"),
         F.col("salary_max").cast(SALARY_VALUE).alias("salary_max"),
     )
 
@@ -193,14 +221,14 @@ def skill_listing_salary(facts: DataFrame) -> DataFrame:
     """Each priced listing's pay figures with each distinct skill it mentions."""
     priced = facts.where(F.size("salary_values") > 0)
     return _distinct_skill_rows(
-        priced, "listing_id", "date_posted", "salary_min", "salary_mean", "salary_max"
+        priced, "listing_id", "date_posted", "salary_min", "salary_total", "salary_count", "salary_max"
     ).select(
         "listing_id",
         "skill",
         "skill_category",
         "date_posted",
         F.col("salary_min").cast(SALARY_VALUE).alias("salary_min"),
-        _rounded_mean().alias("salary_avg"),
+        _listing_mean().alias("salary_avg"),
         F.col("salary_max").cast(SALARY_VALUE).alias("salary_max"),
     )
 
@@ -214,26 +242,24 @@ def skill_salary(facts: DataFrame) -> DataFrame:
     """
     priced = facts.where(F.size("salary_values") > 0)
     coverage = salary_coverage(facts).select("coverage_pct").scalar()
-    return (
-        _distinct_skill_rows(priced, "date_posted", "salary_min", "salary_mean", "salary_max")
-        .groupBy("skill", "skill_category")
-        .agg(
-            F.min("salary_min").alias("min_salary"),
-            F.avg("salary_mean").alias("_mean"),
-            F.max("salary_max").alias("max_salary"),
-            F.min("date_posted").alias("first_seen"),
-            F.max("date_posted").alias("last_seen"),
-        )
-        .select(
-            "skill",
-            "skill_category",
-            F.col("min_salary").cast(SALARY_VALUE).alias("min_salary"),
-            F.round("_mean", 2).try_cast("decimal(12,2)").alias("avg_salary"),
-            F.col("max_salary").cast(SALARY_VALUE).alias("max_salary"),
-            "first_seen",
-            "last_seen",
-            coverage.alias("coverage_pct"),
-        )
+    rows = _distinct_skill_rows(priced, "date_posted", "salary_min", "salary_total", "salary_count", "salary_max")
+    return _mean_pay(
+        rows,
+        "skill",
+        "skill_category",
+        min_salary=(F.min, "salary_min"),
+        max_salary=(F.max, "salary_max"),
+        first_seen=(F.min, "date_posted"),
+        last_seen=(F.max, "date_posted"),
+    ).select(
+        "skill",
+        "skill_category",
+        F.col("min_salary").cast(SALARY_VALUE).alias("min_salary"),
+        "avg_salary",
+        F.col("max_salary").cast(SALARY_VALUE).alias("max_salary"),
+        "first_seen",
+        "last_seen",
+        coverage.alias("coverage_pct"),
     )
 
 
@@ -250,38 +276,22 @@ def skill_trends_by_category(facts: DataFrame) -> DataFrame:
 def salary_trends(facts: DataFrame) -> DataFrame:
     """Weekly mean pay per skill: mean of per-listing means (cents, half-up) of dated priced listings."""
     priced = facts.where((F.size("salary_values") > 0) & F.col("week_start").isNotNull())
-    return (
-        _distinct_skill_rows(priced, "week_start", "salary_mean")
-        .groupBy("week_start", "skill", "skill_category")
-        .agg(F.avg("salary_mean").alias("_mean"), F.count(F.lit(1)).alias("priced_listings"))
-        .select(
-            "week_start",
-            "skill",
-            "skill_category",
-            F.round("_mean", 2).try_cast("decimal(12,2)").alias("avg_salary"),
-            "priced_listings",
-        )
+    rows = _distinct_skill_rows(priced, "week_start", "salary_total", "salary_count")
+    return _mean_pay(rows, "week_start", "skill", "skill_category").select(
+        "week_start", "skill", "skill_category", "avg_salary", "priced_listings"
     )
 
 
 def salary_by_category(facts: DataFrame) -> DataFrame:
     """Pay by listing category: min, mean of per-listing means (cents, half-up), max, listings."""
-    return (
-        facts.where((F.size("salary_values") > 0) & F.col("listing_category").isNotNull())
-        .groupBy("listing_category")
-        .agg(
-            F.min("salary_min").alias("min_salary"),
-            F.avg("salary_mean").alias("_mean"),
-            F.max("salary_max").alias("max_salary"),
-            F.count(F.lit(1)).alias("priced_listings"),
-        )
-        .select(
-            "listing_category",
-            F.col("min_salary").cast(SALARY_VALUE).alias("min_salary"),
-            F.round("_mean", 2).try_cast("decimal(12,2)").alias("avg_salary"),
-            F.col("max_salary").cast(SALARY_VALUE).alias("max_salary"),
-            "priced_listings",
-        )
+    priced = facts.where((F.size("salary_values") > 0) & F.col("listing_category").isNotNull())
+    figures = {"min_salary": (F.min, "salary_min"), "max_salary": (F.max, "salary_max")}
+    return _mean_pay(priced, "listing_category", **figures).select(
+        "listing_category",
+        F.col("min_salary").cast(SALARY_VALUE).alias("min_salary"),
+        "avg_salary",
+        F.col("max_salary").cast(SALARY_VALUE).alias("max_salary"),
+        "priced_listings",
     )
 
 

@@ -1,210 +1,88 @@
 """Skill tagging: find every lexicon term in a listing's description as a whole word.
 
-Two plans give identical rows:
-
-* Inline plan (lexicons up to ``INLINE_TERM_LIMIT`` distinct terms): one
-  literal regex per term inside a single projection. No shuffle, no join; each
-  pattern compiles once per task.
-* Token plan (larger lexicons): every word run of a matching occurrence is a
-  whole word of the text, so the text must hold the term's first word run as a
-  token. Descriptions are split into distinct case-folded tokens, equi-joined
-  with the terms' first runs, and only those candidates are checked with the
-  full regex. Terms that cannot take part (no ASCII word run) stay inline.
-
-Both produce, per listing, an array of ``(skill, skill_category)`` structs with
-one entry per matching lexicon row, so a repeated lexicon row gives repeated
-entries, exactly as a join against the lexicon would.
+A term can only occur where the text has its first word as a whole word. So each
+description is split into its distinct words, which are joined with the terms' first words;
+only the terms found that way are checked against the description with their full pattern.
+The words travel without their text, and the lexicon stays a table, however long it is.
+
+Per listing this gives an array of ``(skill, skill_category)`` structs with one entry per
+matching lexicon row, so a repeated lexicon row gives repeated entries, exactly as a join
+against the lexicon would.
 """
 
 from __future__ import annotations
 
-from collections import OrderedDict
-
-import regex
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
-
-from hirelens.functions.text import WORD_CHAR, term_pattern
-from hirelens.operators.partitioning import spread
-
-INLINE_TERM_LIMIT = 256
-# Largest lexicon the token plan broadcasts; beyond it the lexicon side is shuffled.
-BROADCAST_TERM_LIMIT = 200_000
-# Lexicon rows are read to the driver to build the plan; refuse lexicons beyond this.
-LEXICON_ROW_LIMIT = 2_000_000
-
-MENTION_TYPE = StructType(
-    [StructField("skill", StringType()), StructField("skill_category", StringType())]
-)
-MENTIONS_TYPE = ArrayType(MENTION_TYPE)
-
-
-# Non-ASCII characters that a (?iu) regex treats as equal to an ASCII letter
-# (dotted and dotless i, long s, Kelvin sign), and those letters.
-ASCII_CASE_ALIKES = "İıſK"
-ASCII_CASE_TARGETS = "iisk"
-
-
-def _ascii_fold(description: Column) -> Column:
-    """Lower-cased text in which every (?iu) match of an ASCII term is a substring.
-
-    Folding the four non-ASCII look-alikes first makes ``contains`` a safe
-    prefilter: it never rejects a description the regex would accept.
-    """
-    return F.lower(F.translate(description, ASCII_CASE_ALIKES, ASCII_CASE_TARGETS))
 
+from hirelens.functions.text import WORD_CHAR, pattern_around_term
 
-def _sql_string(text: str, raw_literals: bool) -> str:
-    """A Spark SQL string literal holding ``text`` exactly."""
-    if raw_literals:
-        if "'" in text:
-            raise ValueError(f"term {text!r} cannot be quoted with raw string literals")
-        return f"'{text}'"
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+NON_WORD = WORD_CHAR.replace("[", "[^", 1)
 
 
-def _inline_matches(
-    description: str, terms: "OrderedDict[str, list]", boundary: str, folded: str, raw_literals: bool = False
-) -> Column:
-    """Matching lexicon rows of one description, term by term.
+def _fold(word: Column) -> Column:
+    """Case fold of one word that joins all words a ``(?iu)`` pattern treats as equal.
 
-    ``description`` and ``folded`` name columns; ``folded`` holds
-    :func:`_ascii_fold` of the description, computed once per row (inlined, it
-    would be recomputed for every term). The expression is handed to Spark as
-    one SQL string: building hundreds of column objects one call at a time
-    costs more than running the match on a small table.
+    Upper case first unites the variants of s, k and sigma. The capital sharp s and the
+    dotted capital I, whose lower case carries a combining dot, need help.
     """
-    if not terms:
-        return F.array().cast(MENTIONS_TYPE)
-    def q(text: str) -> str:
-        return _sql_string(text, raw_literals)
+    return F.translate(F.lower(F.upper(F.translate(word, "ẞ", "ß"))), "̇", "")
 
-    branches = []
-    for term, rows in terms.items():
-        found = f"rlike(`{description}`, {q(term_pattern(term, boundary))})"
-        if term.isascii():
-            # Cheap substring test first; the regex runs only where the term occurs.
-            found = f"contains(`{folded}`, {q(term.lower())}) AND {found}"
-        mentions = ", ".join(
-            f"named_struct('skill', {q(skill)}, 'skill_category', "
-            + ("CAST(NULL AS STRING)" if category is None else q(category))
-            + ")"
-            for skill, category in rows
-        )
-        branches.append(f"CASE WHEN {found} THEN array({mentions}) END")
-    return F.expr(f"flatten(array_compact(array({', '.join(branches)})))")
 
+def _words(text: Column) -> Column:
+    """The distinct words of a text, split before folding so that no fold joins two words."""
+    runs = F.filter(F.split(text, f"{NON_WORD}+"), lambda run: run != "")
+    return F.array_distinct(F.transform(runs, _fold))
 
-def _fold(col: Column) -> Column:
-    """Case fold that never separates two strings a (?iu) regex treats as equal.
 
-    Dropping U+0307 folds the dotted capital I, whose lower case carries it.
-    """
-    return F.regexp_replace(F.lower(F.upper(col)), "\u0307", "")
+def _symbols(text: Column) -> Column:
+    """The distinct characters of a text that belong to no word."""
+    return F.array_distinct(F.split(F.regexp_replace(text, WORD_CHAR, ""), ""))
 
 
-def _first_ascii_run(term: str) -> str | None:
-    """The term's first maximal word run that is plain ASCII, or None.
+def _terms(lexicon: DataFrame, boundary: str) -> DataFrame:
+    """Each distinct lexicon row with its pattern, its number of copies and its first word.
 
-    Word characters are the same class the regexes use (letters, decimal
-    digits, underscore), so a maximal run is bounded by the term's own
-    non-word characters or its ends and must appear in the text as a token.
+    A term without any word is looked up by its first character.
     """
-    for run in regex.finditer(r"[\p{L}\p{Nd}_]+", term):
-        if run.group(0).isascii():
-            return run.group(0)
-    return None
-
-
-def _collect_terms(lexicon: DataFrame) -> tuple["OrderedDict[str, list]", int]:
-    """Lexicon rows grouped by term, after checking the lexicon's size."""
-    cap = LEXICON_ROW_LIMIT
-    rows = lexicon.where(F.col("skill").isNotNull()).select("skill", "category").limit(cap + 1).collect()
-    if len(rows) > cap:
-        raise ValueError(f"lexicon has more than {cap} rows; split it before tagging")
-    terms: OrderedDict[str, list] = OrderedDict()
-    for r in rows:
-        terms.setdefault(r["skill"], []).append((r["skill"], r["category"]))
-    return terms, len(rows)
+    rows = lexicon.where(F.length("skill") > 0).groupBy("skill", F.col("category").alias("skill_category"))
+    first = F.regexp_extract("skill", f"{WORD_CHAR}+", 0)
+    return rows.agg(F.count(F.lit(1)).cast("int").alias("copies")).select(
+        F.when(first != "", _fold(first)).otherwise(F.substring("skill", 1, 1)).alias("token"),
+        F.struct(
+            "skill", "skill_category", "copies", pattern_around_term(F.col("skill"), boundary).alias("pattern")
+        ).alias("term"),
+    )
 
 
 def tag_listings(
     listings: DataFrame,
     lexicon: DataFrame,
     boundary: str = "word",
-    plan: str = "auto",
     description_col: str = "description_raw",
     key_col: str = "id",
 ) -> DataFrame:
     """Add a ``skills`` array of matching lexicon rows to each listing.
 
-    A null description matches nothing. ``plan`` is ``"inline"``, ``"token"``
-    or ``"auto"`` (inline up to ``INLINE_TERM_LIMIT`` distinct terms).
+    A null description matches nothing, nor does an empty or null term.
     """
-    terms, _ = _collect_terms(lexicon)
-    if plan == "auto":
-        plan = "inline" if len(terms) <= INLINE_TERM_LIMIT else "token"
-    listings = spread(listings)
-    desc = F.col(description_col)
-    raw = str(listings.sparkSession.conf.get("spark.sql.parser.escapedStringLiterals", "false")).lower() == "true"
-    if plan == "inline":
-        return (
-            listings.withColumn("_folded", _ascii_fold(desc))
-            .withColumn("skills", _inline_matches(description_col, terms, boundary, "_folded", raw))
-            .drop("_folded")
-        )
-    if plan != "token":
-        raise ValueError(f"unknown plan: {plan!r}")
-    return _token_plan(listings, lexicon.sparkSession, terms, boundary, description_col, key_col, raw)
-
-
-def _token_plan(listings, spark, terms, boundary, description_col, key_col, raw_literals) -> DataFrame:
-    joinable, inline = [], OrderedDict()
-    for term, rows in terms.items():
-        run = _first_ascii_run(term)
-        if run is None:
-            inline[term] = rows
-        else:
-            for skill, category in rows:
-                joinable.append((term, run, term_pattern(term, boundary), skill, category))
-    desc = F.col(description_col)
-    base = (
-        listings.withColumn("_folded", _ascii_fold(desc))
-        .withColumn("_inline", _inline_matches(description_col, inline, boundary, "_folded", raw_literals))
-        .drop("_folded")
-    )
-    if not joinable:
-        return base.withColumn("skills", F.col("_inline")).drop("_inline")
-
-    lex = spark.createDataFrame(
-        joinable, "term string, run string, pattern string, skill string, skill_category string"
-    ).select(_fold(F.col("run")).alias("token"), "pattern", "skill", "skill_category")
-    if len(joinable) <= BROADCAST_TERM_LIMIT:
-        lex = F.broadcast(lex)
-    # Tokens travel without their text: one (key, token) row per distinct word.
-    words = F.array_distinct(
-        F.filter(F.split(_fold(desc), f"(?U)[^\\p{{L}}\\p{{Nd}}_]+"), lambda t: F.length(t) > 0)
-    )
-    tokens = explode_rows(listings.select(F.col(key_col).alias("_key"), words.alias("_words")), "_words", "token", "_key")
+    description = F.col(description_col)
+    tokens = _words(description)
+    if boundary == "symbol":
+        tokens = F.concat(tokens, _symbols(description))
+    tokens = explode_rows(listings.select(F.col(key_col).alias("_key"), tokens.alias("_tokens")), "_tokens", "token", "_key")
     candidates = (
-        tokens.join(lex, "token")
-        .groupBy("_key")
-        .agg(F.collect_list(F.struct("pattern", "skill", "skill_category")).alias("_candidates"))
+        tokens.join(_terms(lexicon, boundary), "token").groupBy("_key").agg(F.collect_set("term").alias("_terms"))
     )
-    # Each description meets only its candidate terms, and moves once.
-    verified = F.transform(
-        F.filter(F.col("_candidates"), lambda c: F.regexp_like(desc, c["pattern"])),
-        lambda c: F.struct(c["skill"].alias("skill"), c["skill_category"].alias("skill_category")),
+    found = F.filter("_terms", lambda term: F.regexp_like(description, term["pattern"]))
+    mentions = F.transform(
+        found, lambda term: F.array_repeat(F.struct(term["skill"], term["skill_category"]), term["copies"])
     )
+    skills = F.coalesce(F.flatten(mentions), F.array()).cast("array<struct<skill:string,skill_category:string>>")
     return (
-        base.join(candidates, base[key_col] == candidates["_key"], "left")
-        .withColumn(
-            "skills",
-            F.concat(F.col("_inline"), F.coalesce(verified, F.array().cast(MENTIONS_TYPE))),
-        )
-        .drop("_inline", "_candidates", "_key")
+        listings.join(candidates, F.col(key_col) == F.col("_key"), "left")
+        .withColumn("skills", skills)
+        .drop("_key", "_terms")
     )
 
 
@@ -228,7 +106,7 @@ def mentions_from_tags(tagged: DataFrame) -> DataFrame:
     )
 
 
-def match_skills(staged: DataFrame, lexicon: DataFrame, boundary: str = "word", plan: str = "auto") -> DataFrame:
+def match_skills(staged: DataFrame, lexicon: DataFrame, boundary: str = "word") -> DataFrame:
     """Mentions: a row for each lexicon term found in a staged listing's description.
 
     Case-insensitive (Unicode), literal and whole-word. Only the description is
@@ -238,20 +116,4 @@ def match_skills(staged: DataFrame, lexicon: DataFrame, boundary: str = "word",
     described = staged.where(F.col("description_raw").isNotNull()).select(
         "id", "date_posted", "category", "description_raw"
     )
-    return mentions_from_tags(tag_listings(described, lexicon, boundary, plan))
-
-
-def distinct_mentions(mentions: DataFrame) -> DataFrame:
-    """Mentions without the repeats that repeated lexicon rows cause."""
-    return mentions.select("listing_id", "skill", "skill_category", "date_posted").distinct()
-
-
-__all__ = [
-    "INLINE_TERM_LIMIT",
-    "MENTIONS_TYPE",
-    "WORD_CHAR",
-    "distinct_mentions",
-    "match_skills",
-    "mentions_from_tags",
-    "tag_listings",
-]
+    return mentions_from_tags(tag_listings(described, lexicon, boundary))

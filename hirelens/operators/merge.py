@@ -68,6 +68,8 @@ def collapse_updates(updates: DataFrame) -> DataFrame:
 
 
 BATCH_ORDER = (("batch_id", "bigint"), ("seq", "int"))
+# Order in which crawled cards apply to the stored table.
+CARD_ORDER = (("run_id", "bigint"), ("fetched_at", "timestamp_ntz"), ("fetch_id", "bigint"), ("card_no", "int"))
 
 
 def _version(order) -> Column:
@@ -151,28 +153,16 @@ def upsert_listings(stored: DataFrame, valid: DataFrame, now: dt.datetime, order
     return registers_to_listings(merged)
 
 
-# Most touched ids a load broadcasts to leave the rest of the stored table unshuffled.
-TOUCHED_BROADCAST_LIMIT = 2_000_000
+def upsert_touched(stored: DataFrame, valid: DataFrame, now: dt.datetime, order=BATCH_ORDER) -> DataFrame:
+    """:func:`upsert_listings` that aggregates only the rows a load touches.
 
-
-def upsert_touched(
-    stored: DataFrame, valid: DataFrame, now: dt.datetime, order=BATCH_ORDER, limit: int = TOUCHED_BROADCAST_LIMIT
-) -> DataFrame:
-    """:func:`upsert_listings` that shuffles only the rows a load touches.
-
-    A load usually touches few ids compared with the stored table. When the
-    distinct touched ids are at most ``limit`` (counted first), they are
-    broadcast: untouched stored rows pass through where they are read, and only
-    touched rows meet the updates in the merge. Above the limit the whole table
-    is merged by id.
+    Stored rows that no update names pass through an anti-join, which Spark does where they
+    are read whenever the touched ids are few.
     """
     touched = valid.select("id").distinct()
-    if touched.count() > limit:
-        return upsert_listings(stored, valid, now, order)
-    ids = F.broadcast(touched)
-    untouched = stored.join(ids, "id", "left_anti")
+    untouched = stored.join(touched, "id", "left_anti")
     merged = merge_registers(
-        versioned_table(stored.join(ids, "id", "left_semi"), order), versioned_updates(valid, F.lit(now), order)
+        versioned_table(stored.join(touched, "id", "left_semi"), order), versioned_updates(valid, F.lit(now), order)
     )
     return untouched.select(*LISTING_COLUMNS).unionByName(registers_to_listings(merged))
 

@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 
 from hirelens.operators.staging import filter_date_range
 
-# The matrix is dense over its axis; its axis holds distinct lexicon skills, so
-# refuse axes that could not come from a hand-edited lexicon.
-MATRIX_AXIS_LIMIT = 5_000
-
 
 def _ranked(df: DataFrame, order: list[Column], k: int | None) -> DataFrame:
     """Sort, keep the first k rows (all when k is None) and number them 1..k."""
@@ -73,9 +69,12 @@ def filter_weekly_trends(trends: DataFrame, skills: list[str] | None) -> DataFra
 def trend_series(
     trends: DataFrame, lo: dt.date | str, hi: dt.date | str, skills: list[str] | None = None, n: int = 5
 ) -> DataFrame:
-    """Weekly rows in [lo, hi] for the chosen skills, by default the range's top n."""
+    """Weekly rows in [lo, hi] for the chosen skills, by default the range's top n.
+
+    An empty selection keeps every row.
+    """
     in_range = filter_date_range(trends, "week_start", lo, hi)
-    if skills:
+    if skills is not None:
         return filter_weekly_trends(in_range, skills)
     chosen = top_skills(in_range, n).select("skill")
     # At most n rows: a broadcast semi-join keeps the weekly rows where they are.
@@ -149,16 +148,11 @@ def cooccurrence_matrix(pairs: DataFrame, min_count: int = 2) -> DataFrame:
     """Dense symmetric skill-by-skill matrix in long form, zero-filled, zero diagonal.
 
     The axis is the set of skills of pairs at or above ``min_count``; it holds
-    distinct lexicon terms, so its square is bounded by the lexicon, and its
-    size is checked before it is expanded.
+    distinct lexicon terms, so only the lexicon decides its size.
     """
     kept = filter_cooccurrence(pairs, min_count)
     skills = kept.select(F.col("skill_a").alias("skill")).union(kept.select("skill_b")).distinct()
-    axis = skills.agg(
-        F.when(F.count(F.lit(1)) <= MATRIX_AXIS_LIMIT, F.array_sort(F.collect_list("skill"))).otherwise(
-            F.raise_error(F.lit("co-occurrence matrix axis exceeds its limit"))
-        )
-    ).scalar()
+    axis = skills.agg(F.array_sort(F.collect_list("skill"))).scalar()
     cells = skills.select(F.col("skill").alias("row_skill"), F.explode(axis).alias("col_skill"))
     values = mirror_pairs(kept).select(
         F.col("skill_x").alias("row_skill"), F.col("skill_y").alias("col_skill"), "cooccurrence_count"

@@ -20,11 +20,6 @@ def stage_listings(raw: DataFrame) -> DataFrame:
     return raw.select(*LISTING_COLUMNS).where(F.col("id").isNotNull() & F.col("title").isNotNull())
 
 
-def filter_complete(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Rows whose listed columns are all non-null."""
-    return df.dropna(subset=cols)
-
-
 def _as_date(value: dt.date | str) -> Column:
     return F.lit(value if isinstance(value, dt.date) else dt.date.fromisoformat(value))
 

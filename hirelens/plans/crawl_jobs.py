@@ -13,6 +13,7 @@ from hirelens.operators import crawl as C
 from hirelens.operators import extract as X
 from hirelens.sources import tables as T
 from hirelens.sources.frontier import page_frontier as _page_frontier
+from hirelens.sources.storage import run_folder
 
 
 def _index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,12 +75,15 @@ def card_age_days(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _read(spark: SparkSession, data_dir: str):
-    return X.read_index_pages(_index(spark, data_dir)), X.read_detail_pages(_detail(spark, data_dir))
+def read_once(pages: DataFrame) -> DataFrame:
+    """Keep the compact rows of parsed pages, so that later steps don't parse the pages again."""
+    folder = run_folder(pages.sparkSession, "pages_read")
+    pages.write.parquet(folder)
+    return pages.sparkSession.read.parquet(folder)
 
 
 def _chosen_index_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    index_read = X.read_index_pages(_index(spark, data_dir))
+    index_read = read_once(X.read_index_pages(_index(spark, data_dir)))
     chosen = C.pick_page_attempt(C.flags_of_read_pages(index_read=index_read))
     meta = index_read.select("fetch_id", "run_id", "category", "slug", "page_no", "fetched_at")
     return C.chosen_index_pages(meta, chosen, X.cards_of_read_pages(index_read))
@@ -108,14 +112,15 @@ def extract_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_detail_per_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest chosen detail extraction per URL."""
-    detail_read = X.read_detail_pages(_detail(spark, data_dir))
+    detail_read = read_once(X.read_detail_pages(_detail(spark, data_dir)))
     flags = C.flags_of_read_pages(detail_read=detail_read)
     return C.latest_detail_per_url(flags, C.pick_page_attempt(flags), detail_read)
 
 
 def enrich_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crawled cards with the latest detail of their URL."""
-    index_read, detail_read = _read(spark, data_dir)
+    """Crawled cards with the detail page of their URL from the same run."""
+    index_read = read_once(X.read_index_pages(_index(spark, data_dir)))
+    detail_read = read_once(X.read_detail_pages(_detail(spark, data_dir), keep_flagged=True))
     return C.crawl_listings(index_read, detail_read, X.cards_of_read_pages(index_read))
 
 

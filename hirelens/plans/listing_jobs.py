@@ -43,6 +43,10 @@ def _facts(spark: SparkSession, data_dir: str, boundary: str = "word") -> DataFr
     return M.listing_facts(_staged(spark, data_dir), _lexicon(spark, data_dir), boundary)
 
 
+def _pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.pay_facts(_staged(spark, data_dir))
+
+
 def scan_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored listing, unchanged, with the declared column types."""
     return _raw(spark, data_dir)
@@ -125,7 +129,7 @@ def salary_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salary_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pay figures per listing category."""
-    return M.salary_by_category(_facts(spark, data_dir))
+    return M.salary_by_category(_pay(spark, data_dir))
 
 
 def category_hiring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,17 +184,17 @@ def cooccurrence_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salary_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pay number of each staged listing, in order."""
-    return M.salary_tokens(_facts(spark, data_dir))
+    return M.salary_tokens(_pay(spark, data_dir))
 
 
 def listing_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimum, mean and maximum pay value per priced listing."""
-    return M.listing_salary(_facts(spark, data_dir))
+    return M.listing_salary(_pay(spark, data_dir))
 
 
 def salary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of staged listings whose pay text holds a number."""
-    return M.salary_coverage(_facts(spark, data_dir))
+    return M.salary_coverage(_pay(spark, data_dir))
 
 
 def skill_listing_salary(spark: SparkSession, data_dir: str) -> DataFrame:

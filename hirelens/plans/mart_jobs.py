@@ -35,9 +35,6 @@ ORDER BY listing_count DESC, skill, skill_category NULLS LAST
 LIMIT 30
 """
 
-# Order in which crawled cards apply to the stored table.
-CARD_ORDER = (("run_id", "bigint"), ("fetched_at", "timestamp_ntz"), ("fetch_id", "bigint"), ("card_no", "int"))
-
 
 def build_marts_at(spark: SparkSession, listings: DataFrame, lexicon: DataFrame, out: str) -> dict[str, DataFrame]:
     """Write staged facts and the five marts under ``out``; return them as read back."""
@@ -95,11 +92,17 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_marts(
     spark: SparkSession, data_dir: str, sql: str = TOP_SKILLS_SQL, lo=REPORT_LO, hi=REPORT_HI
 ) -> DataFrame:
-    """Build the marts, expose them as views and run report SQL with named ``:lo``/``:hi``."""
+    """Build the marts and run report SQL over them (see :func:`query_built_marts`)."""
     raw, lexicon = _inputs(spark, data_dir)
-    built = build_marts_at(spark, raw, lexicon, run_folder(spark, "marts"))
+    folder = run_folder(spark, "marts")
+    build_marts_at(spark, raw, lexicon, folder)
+    return query_built_marts(spark, folder, sql, lo, hi)
+
+
+def query_built_marts(spark: SparkSession, folder: str, sql: str = TOP_SKILLS_SQL, lo=REPORT_LO, hi=REPORT_HI) -> DataFrame:
+    """Run report SQL with named ``:lo`` and ``:hi`` over the marts already written to ``folder``."""
     for name in MART_NAMES:
-        built[name].createOrReplaceTempView(name)
+        spark.read.parquet(f"{folder}/{name}").createOrReplaceTempView(name)
     return spark.sql(sql, args={"lo": lo, "hi": hi})
 
 
@@ -110,13 +113,14 @@ def ingest_cards(spark: SparkSession, stored_path: str, enriched: DataFrame, out
     card touches takes its page's fetch time as ``scraped_at``.
     """
     stored = T.ensure_listings_table(spark, stored_path)
-    tagged = enriched.withColumn("reason", G.rejection_reason(enriched))
+    enriched.withColumn("reason", G.rejection_reason(enriched)).write.parquet(f"{out}/cards")
+    tagged = spark.read.parquet(f"{out}/cards")
     tagged.where(F.col("reason").isNotNull()).select(
         "run_id", "fetch_id", "card_no", "id", "url", "reason"
     ).write.parquet(f"{out}/quarantine")
     valid = tagged.where(F.col("reason").isNull())
     merged = G.merge_registers(
-        G.versioned_table(stored, CARD_ORDER), G.versioned_updates(valid, F.col("fetched_at"), CARD_ORDER)
+        G.versioned_table(stored, G.CARD_ORDER), G.versioned_updates(valid, F.col("fetched_at"), G.CARD_ORDER)
     )
     G.registers_to_listings(merged).write.parquet(f"{out}/listings")
     return T.scan_listings(spark, f"{out}/listings")
@@ -128,7 +132,7 @@ def read_crawl_once(spark: SparkSession, index_pages: DataFrame, detail_pages: D
     Page bodies are the bulk of a crawl; after this step nothing reads them again.
     """
     X.read_index_pages(index_pages).write.parquet(f"{out}/index_read")
-    X.read_detail_pages(detail_pages).write.parquet(f"{out}/detail_read")
+    X.read_detail_pages(detail_pages, keep_flagged=True).write.parquet(f"{out}/detail_read")
     return spark.read.parquet(f"{out}/index_read"), spark.read.parquet(f"{out}/detail_read")
 
 

@@ -35,8 +35,6 @@ from hirelens.operators import merge as G
 from hirelens.sources import tables as T
 from hirelens.sources.storage import child_folders, run_folder
 
-CARD_ORDER = (("run_id", "bigint"), ("fetched_at", "timestamp_ntz"), ("fetch_id", "bigint"), ("card_no", "int"))
-
 
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path a file stream can watch: a folder as is, a single stored file as a one-file glob."""
@@ -168,74 +166,55 @@ def stream_listing_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Most fetch or run ids a micro-batch broadcasts to pick pages without shuffling page bodies.
-ID_BROADCAST_LIMIT = 1_000_000
-
-
-def _pick(pages: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    """Rows of ``pages`` whose ``key`` is in ``ids``; the id set is broadcast when its count allows."""
-    if ids.count() <= ID_BROADCAST_LIMIT:
-        ids = F.broadcast(ids)
-    return pages.join(ids, key, "left_semi")
-
-
-def _crawl_runs(spark: SparkSession, root: str, epoch: int, batch: DataFrame, detail_pages: DataFrame) -> DataFrame:
-    """Enriched cards of the crawl runs a micro-batch touches, over all of their fetches.
-
-    The batch's new index fetches are read once into ``index_read/epoch=N``;
-    detail fetches of its runs not read by an earlier epoch go to
-    ``detail_read/epoch=N`` (both rewritten when the epoch replays). Earlier
-    fetches of the runs come from the compact rows of earlier epochs, so no page
-    is parsed twice.
-    """
-    runs = batch.select("run_id").distinct()
-    X.read_index_pages(batch).write.mode("overwrite").parquet(f"{root}/index_read/epoch={epoch}")
+def _merge_runs(table: RegisterTable, runs: DataFrame) -> None:
+    """Decide the given crawl runs over all of their fetches read so far, and log the result."""
+    spark, root = table.spark, table.root
+    if not child_folders(spark, f"{root}/index_read"):
+        return  # details that came before any index page wait for it
     index_read = spark.read.parquet(f"{root}/index_read").join(runs, "run_id", "left_semi").drop("epoch")
-
-    wanted = _pick(detail_pages.select("fetch_id", "run_id"), runs, "run_id").select("fetch_id")
     if child_folders(spark, f"{root}/detail_read"):
-        earlier = spark.read.parquet(f"{root}/detail_read").where(F.col("epoch") < epoch).select("fetch_id")
-        wanted = wanted.join(earlier, "fetch_id", "left_anti")
-    X.read_detail_pages(_pick(detail_pages, wanted, "fetch_id")).write.mode("overwrite").parquet(
-        f"{root}/detail_read/epoch={epoch}"
-    )
-    detail_read = (
-        spark.read.parquet(f"{root}/detail_read").where(F.col("epoch") <= epoch).join(runs, "run_id", "left_semi").drop("epoch")
-    )
-    return C.crawl_listings(index_read, detail_read, X.cards_of_read_pages(index_read))
+        detail_read = spark.read.parquet(f"{root}/detail_read").join(runs, "run_id", "left_semi").drop("epoch")
+    else:
+        detail_read = X.read_detail_pages(spark.createDataFrame([], T.DETAIL_PAGES_SCHEMA))
+    enriched = C.crawl_listings(index_read, detail_read, X.cards_of_read_pages(index_read))
+    table.apply_by_run(enriched, F.col("fetched_at"), runs)
 
 
 def run_crawled_pages_stream(
-    spark: SparkSession, index_source: str, detail_path: str, stored_path: str, root: str
+    spark: SparkSession, index_source: str, detail_source: str, stored_path: str, root: str
 ) -> DataFrame:
-    """Extract, enrich and merge listings from index fetches stored since the last run.
+    """Extract, enrich and merge listings from index and detail fetches stored since the last run.
 
-    A micro-batch names the crawl runs that received new index fetches; each
-    such run is then decided over all of its fetches (the new ones read now,
-    earlier ones from their compact rows), so attempts and stop pages are right
-    even when a run's fetches arrive in several files, and each reprocessed
-    run's log entry replaces its earlier one.
+    Each new fetch is parsed once into a compact row. A micro-batch of either kind then
+    decides the crawl runs it touches over all of their fetches, and each run's log entry
+    replaces its earlier one. So attempts, stop pages and descriptions come out right
+    however a run's fetches are split into files, and also when its details arrive late.
+    Rerunning with the same ``root`` resumes from its checkpoints.
     """
-    table = RegisterTable(spark, root, stored_path, CARD_ORDER)
-    stream = spark.readStream.schema(T.INDEX_PAGES_SCHEMA).parquet(stream_path(spark, index_source))
-
-    def apply(batch: DataFrame, epoch: int) -> None:
-        details = T.scan_detail_pages(spark, detail_path)
-        enriched = _crawl_runs(spark, root, epoch, batch, details)
-        table.apply_by_run(enriched, F.col("fetched_at"), batch.select("run_id").distinct())
-
-    query = (
-        stream.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    table = RegisterTable(spark, root, stored_path, G.CARD_ORDER)
+    sources = {
+        "detail": (detail_source, T.DETAIL_PAGES_SCHEMA, lambda pages: X.read_detail_pages(pages, keep_flagged=True)),
+        "index": (index_source, T.INDEX_PAGES_SCHEMA, X.read_index_pages),
+    }
+    for kind, (source, schema, read) in sources.items():
+
+        def apply(batch: DataFrame, epoch: int, kind=kind, read=read) -> None:
+            read(batch).write.mode("overwrite").parquet(f"{root}/{kind}_read/epoch={epoch}")
+            _merge_runs(table, batch.select("run_id").distinct())
+
+        stream = spark.readStream.schema(schema).parquet(stream_path(spark, source))
+        query = (
+            stream.writeStream.foreachBatch(apply)
+            .option("checkpointLocation", f"{root}/checkpoint_{kind}")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
     return table.current()
 
 
 def stream_crawled_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incremental crawl load of newly stored index pages into the stored listings table."""
+    """Incremental crawl load of newly stored index and detail pages into the stored listings table."""
     return run_crawled_pages_stream(
         spark,
         T.table_path(data_dir, "index_pages"),

@@ -79,27 +79,29 @@ def test_salary(facts):
     assert listing == {"a": Decimal("120000.000000"), "b": Decimal("90000.000000"), "c": Decimal("50000.000000")}
 
 
-def test_token_plan_matches_inline(facts, spark):
-    staged, lexicon, _ = facts
-    inline = sorted(map(tuple, match_skills(staged, lexicon, plan="inline").collect()), key=repr)
-    token = sorted(map(tuple, match_skills(staged, lexicon, plan="token").collect()), key=repr)
-    assert inline == token
-
-
-def test_plans_agree_on_stored_listings_with_odd_terms(spark, small_dir, test_data_dir):
-    import os
-
-    for folder in (small_dir, os.path.join(test_data_dir, "odd")):
-        staged = stage_listings(spark.read.parquet(f"{folder}/raw_listings.parquet"))
-        lexicon = spark.read.parquet(f"{folder}/skills.parquet").unionByName(
-            # Made-up terms for the test: a dotted capital I, a symbol-only term and a non-ASCII term.
-            spark.createDataFrame([("LİNUX", "x"), ("++", "x"), ("Zürich", "x"), ("ſql", "x")], "skill string, category string")
-        )
-        for boundary in ("word", "symbol"):
-            inline = sorted(map(tuple, match_skills(staged, lexicon, boundary, plan="inline").collect()), key=repr)
-            token = sorted(map(tuple, match_skills(staged, lexicon, boundary, plan="token").collect()), key=repr)
-            assert inline == token
-            assert inline
+def test_lexicon_size_does_not_change_matches(spark):
+    texts = ["GoSQL Go SQL", "Go\u0307SQL and C#9, C# or .NET", "naïve A/B testing; a/b  testing", None, ""]
+    listings = spark.createDataFrame(list(enumerate(texts)), "id int, description_raw string")
+    shared = [("SQL", "x"), ("Go", None), ("C#", "x"), (".NET", "x"), ("A/B testing", "x"), ("NAÏVE", "x")]
+    for boundary, expected in (
+        ("word", {(0, "SQL"), (0, "Go"), (1, "SQL"), (1, "Go"), (2, "A/B testing"), (2, "NAÏVE")}),
+        ("symbol", {(0, "SQL"), (0, "Go"), (1, "SQL"), (1, "Go"), (1, "C#"), (1, ".NET"), (2, "A/B testing"), (2, "NAÏVE")}),
+    ):
+        for size in (0, 257, 10_000):
+            terms = shared + [(f"term{n}", "filler") for n in range(size)]
+            tagged = tag_listings(listings, spark.createDataFrame(terms, "skill string, category string"), boundary)
+            assert {(row.id, m.skill) for row in tagged.collect() for m in row.skills} == expected
+
+
+def test_mean_pay_is_rounded_once(spark):
+    # Two listings with means 0.01 and 0.02, one with 0.015: the mean is exactly half a cent.
+    pay = [("a", "0.01"), ("b", "0.02"), ("c", "0.01 0.02"), ("d", "1 1 2"), ("e", "1"), ("f", "0.0099 0.0101 0.01")]
+    skills = {"a": "x", "b": "x", "c": "x", "d": "y", "e": "y", "f": "z"}
+    rows = [(i, "t", None, "c", None, None, None, p, skills[i], None) for i, p in pay]
+    staged = spark.createDataFrame(rows, LISTINGS_SCHEMA)
+    lexicon = spark.createDataFrame([("x", None), ("y", None), ("z", None)], "skill string, category string")
+    found = M.skill_salary(M.listing_facts(staged, lexicon))
+    assert {r.skill: str(r.avg_salary) for r in found.collect()} == {"x": "0.02", "y": "1.17", "z": "0.01"}
 
 
 def test_repeated_lexicon_rows_repeat_mentions(spark):
@@ -110,39 +112,39 @@ def test_repeated_lexicon_rows_repeat_mentions(spark):
 
 
 def test_reports_on_trends(spark):
+    weeks = [D(2024, 5, 6), D(2024, 5, 13), D(2024, 5, 20)]
     trends = spark.createDataFrame(
         [
-            (D(2024, 1, 1), "Python", "language", 10),
-            (D(2024, 1, 1), "SQL", "language", 5),
-            (D(2024, 1, 8), "Python", "language", 12),
-            (D(2024, 1, 8), "dbt", "transformation", 3),
-            (D(2024, 1, 8), "SQL", "language", 7),
+            (weeks[0], "Rust", "language", 4),
+            (weeks[1], "Airflow", None, 9),
+            (weeks[2], "Rust", "language", 6),
+            (weeks[2], "Kafka", "streaming", 10),
         ],
         "week_start date, skill string, skill_category string, listing_count bigint",
     )
-    assert [r["skill"] for r in R.top_skills(trends, 2).collect()] == ["Python", "SQL"]
-    assert R.top_skills(trends, 100).count() == 3
-    assert R.filter_weekly_trends(trends, ["Python"]).count() == 2
-    assert R.filter_weekly_trends(trends, []).count() == 5
-    assert R.filter_weekly_trends(trends, ["python"]).count() == 0
+    top = [(r["rank"], r["skill"], r["total_count"]) for r in R.top_skills(trends, 2).collect()]
+    assert top == [(1, "Kafka", 10), (2, "Rust", 10)]
+    assert {r["skill"] for r in R.filter_weekly_trends(trends, ["Rust", "kafka"]).collect()} == {"Rust"}
+    assert R.trend_series(trends, weeks[1], weeks[2], n=1).first()["skill"] == "Kafka"
+    assert R.trend_series(trends, weeks[0], weeks[2], skills=[]).count() == 4
     change = {(r["week_start"], r["skill"]): (r["previous_count"], r["change"]) for r in R.weekly_skill_change(trends).collect()}
-    assert change[(D(2024, 1, 8), "dbt")] == (0, 3)
-    assert change[(D(2024, 1, 1), "Python")] == (None, None)
+    assert len(change) == 9
+    assert change[(weeks[1], "Rust")] == (4, -4) and change[(weeks[2], "Airflow")] == (9, -9)
+    assert change[(weeks[0], "Kafka")] == (None, None)
 
 
 def test_cooccurrence_views(spark):
     pairs = spark.createDataFrame(
-        [("Python", "SQL", 5), ("Python", "dbt", 2), ("SQL", "dbt", 3), ("Go", "R", 1)],
+        [("Airflow", "Rust", 7), ("Kafka", "Rust", 4), ("Ada", "Zig", 1)],
         "skill_a string, skill_b string, cooccurrence_count bigint",
     )
-    kept = R.filter_cooccurrence(pairs, 2)
-    assert sorted(r["cooccurrence_count"] for r in kept.collect()) == [2, 3, 5]
+    kept = R.filter_cooccurrence(pairs, 4)
     matrix = {(r["row_skill"], r["col_skill"]): r["cooccurrence_count"] for r in R.cooccurrence_matrix(pairs).collect()}
-    assert sorted({k[0] for k in matrix}) == ["Python", "SQL", "dbt"]
-    assert all(matrix[(a, b)] == matrix[(b, a)] for a, b in matrix)
-    assert matrix[("SQL", "SQL")] == 0 and matrix[("dbt", "Python")] == 2
-    assert [r["skill"] for r in R.matrix_axis(kept).orderBy("position").collect()] == ["Python", "SQL", "dbt"]
-    bounds = R.cooccurrence_bounds(pairs.where(F.lit(False))).first()
-    assert tuple(bounds) == (None, None, None)
-    report = R.cooccurrence_report(kept).collect()
-    assert [(r["rank"], r["skill_a"], r["skill_b"]) for r in report] == [(1, "Python", "SQL"), (2, "SQL", "dbt"), (3, "Python", "dbt")]
+    assert {cell: n for cell, n in matrix.items() if n} == {
+        ("Airflow", "Rust"): 7, ("Rust", "Airflow"): 7, ("Kafka", "Rust"): 4, ("Rust", "Kafka"): 4,
+    }
+    assert len(matrix) == 9
+    assert [tuple(r) for r in R.matrix_axis(kept).orderBy("position").collect()] == [("Airflow", 1), ("Kafka", 2), ("Rust", 3)]
+    assert tuple(R.cooccurrence_bounds(pairs).first()) == (1, 7, 2)
+    assert tuple(R.cooccurrence_bounds(pairs.limit(0)).first()) == (None, None, None)
+    assert [tuple(r) for r in R.cooccurrence_report(pairs).collect()] == [(1, "Airflow", "Rust", 7), (2, "Kafka", "Rust", 4)]

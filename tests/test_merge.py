@@ -89,4 +89,3 @@ def test_touched_only_merge_equals_full_merge(spark):
     valid, _ = G.reject_invalid(_updates(spark, [(1, 1, "x", "X2", None, None, None), (1, 2, "n", "N", "C", "2024-01-01", None)]))
     full = sorted(map(tuple, G.upsert_listings(stored, valid, NOW).collect()), key=repr)
     assert sorted(map(tuple, G.upsert_touched(stored, valid, NOW).collect()), key=repr) == full
-    assert sorted(map(tuple, G.upsert_touched(stored, valid, NOW, limit=0).collect()), key=repr) == full

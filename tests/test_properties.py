@@ -45,23 +45,20 @@ def test_merge_split_and_order_independent(spark, rows, split):
 
 # Made-up text for the test: letters, digits and symbols that stress case folding
 # and word boundaries (dotted and dotless i, long s, Kelvin sign, accents, '#', '.').
-ALPHABET = list("aisSkKIP yhtonql_#.-9é") + ["İ", "ı", "ſ", "K", "Σ", "ß"]
-TERMS = ["python", "SQL", "sql", "Kiss", "is", "C#", ".NET", "A/B testing", "ski", "İs"]
+ALPHABET = list("aisSkKIP yhtonql_#.-9é\u0307") + ["İ", "ı", "ſ", "K", "Σ", "ß", "ẞ"]
+TERMS = ["python", "SQL", "sql", "Kiss", "is", "C#", ".NET", "A/B testing", "ski", "İs", "#", "-.", "ß"]
 
 
 @settings(max_examples=25, deadline=None)
 @given(texts=st.lists(st.text(alphabet=ALPHABET, max_size=40), min_size=1, max_size=30))
-def test_prefilter_never_rejects_a_match(spark, texts):
-    from hirelens.functions.text import term_pattern
-    from hirelens.operators.matching import _ascii_fold
+def test_tagging_finds_what_each_pattern_finds(spark, texts):
+    from hirelens.functions.text import pattern_around_term
+    from hirelens.operators.matching import tag_listings
 
-    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, d string")
-    folded = _ascii_fold(F.col("d"))
-    checks = []
-    for n, term in enumerate(TERMS):
-        for boundary in ("word", "symbol"):
-            plain = F.col("d").rlike(term_pattern(term, boundary))
-            filtered = folded.contains(term.lower()) & plain if term.isascii() else plain
-            checks.append((plain == filtered).alias(f"t{n}{boundary}"))
-    for row in rows.select(*checks).collect():
-        assert all(row), row
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, description_raw string")
+    lexicon = spark.createDataFrame([(t, None) for t in TERMS], "skill string, category string")
+    for boundary in ("word", "symbol"):
+        checks = [F.regexp_like("description_raw", pattern_around_term(F.lit(t), boundary)).alias(f"t{n}") for n, t in enumerate(TERMS)]
+        plain = {row[0]: {t for t, hit in zip(TERMS, row[1:]) if hit} for row in rows.select("id", *checks).collect()}
+        found = {row.id: {m.skill for m in row.skills} for row in tag_listings(rows, lexicon, boundary).collect()}
+        assert found == plain

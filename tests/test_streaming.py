@@ -59,11 +59,16 @@ def test_crawl_stream_with_runs_split_across_files_equals_batch_ingest(spark, sm
     detail = T.scan_detail_pages(spark, f"{small_dir}/detail_pages.parquet")
     stored_path = f"{small_dir}/raw_listings.parquet"
     landing = f"{scratch}/index_landing"
-    # Odd fetch ids land first and even ones later, so every run arrives in two parts.
-    index.where(F.col("fetch_id") % 2 == 1).write.parquet(landing, mode="append")
-    run_crawled_pages_stream(spark, landing, f"{small_dir}/detail_pages.parquet", stored_path, f"{scratch}/s")
-    index.where(F.col("fetch_id") % 2 == 0).write.parquet(landing, mode="append")
-    streamed = run_crawled_pages_stream(spark, landing, f"{small_dir}/detail_pages.parquet", stored_path, f"{scratch}/s")
+    details = f"{scratch}/detail_landing"
+    # Odd fetch ids land first and even ones later, so every run arrives in parts; half of
+    # the details arrive after all index pages.
+    for part in (1, 0):
+        index.where(F.col("fetch_id") % 2 == part).write.parquet(landing, mode="append")
+        if part:
+            detail.where(F.col("fetch_id") % 2 == part).write.parquet(details, mode="append")
+        run_crawled_pages_stream(spark, landing, details, stored_path, f"{scratch}/s")
+    detail.where(F.col("fetch_id") % 2 == 0).write.parquet(details, mode="append")
+    streamed = run_crawled_pages_stream(spark, landing, details, stored_path, f"{scratch}/s")
 
     index_read, detail_read = read_crawl_once(spark, index, detail, f"{scratch}/batch")
     enriched = C.crawl_listings(index_read, detail_read, X.cards_of_read_pages(index_read))
@@ -75,7 +80,8 @@ def test_crawl_stream_quarantine_reflects_latest_run_view(spark, scratch):
     from pyspark.sql import functions as F
 
     from hirelens.sources.tables import LISTINGS_SCHEMA
-    from hirelens.streaming.incremental import CARD_ORDER, RegisterTable
+    from hirelens.operators.merge import CARD_ORDER
+    from hirelens.streaming.incremental import RegisterTable
 
     stored = f"{scratch}/stored"
     spark.createDataFrame([], LISTINGS_SCHEMA).write.parquet(stored)

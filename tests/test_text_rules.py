@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirelens.functions.text import (
+    pattern_around_term,
     age_days,
     is_blocked_page,
     listing_key,
@@ -14,7 +15,6 @@ from hirelens.functions.text import (
     salary_line,
     salary_token_texts,
     salary_token_value,
-    term_pattern,
 )
 
 
@@ -49,8 +49,8 @@ def _one(spark, expr, value, dtype="string"):
 def test_term_boundaries(spark, term, text, word, symbol):
     df = spark.createDataFrame([(text,)], "d string")
     row = df.select(
-        F.col("d").rlike(term_pattern(term, "word")).alias("w"),
-        F.col("d").rlike(term_pattern(term, "symbol")).alias("s"),
+        F.regexp_like("d", pattern_around_term(F.lit(term), "word")).alias("w"),
+        F.regexp_like("d", pattern_around_term(F.lit(term), "symbol")).alias("s"),
     ).first()
     assert (row["w"], row["s"]) == (word, symbol)
 
@@ -77,11 +77,10 @@ def test_salary_tokens(spark, text, values):
 @pytest.mark.parametrize(
     "description, line",
     [
-        ("Great salary and perks\nSalary: $145K\nMore", "Salary: $145K"),
-        ("Compensation: USD 120,000 - 150,000", "Compensation: USD 120,000 - 150,000"),
-        ("  Salary: $50,000 CAD  ", "Salary: $50,000 CAD"),
-        ("Fully remote, $90k", "Fully remote, $90k"),
-        ("Salary: 120,000 USD", None),
+        ("A fair base pay\n\tBase pay from $61,500 a year \nApply", "Base pay from $61,500 a year"),
+        ("OTE USD  ,5", "OTE USD  ,5"),
+        ("We quote $7 a unit", "We quote $7 a unit"),
+        ("Compensation of 83,000 USD", None),
         ("Salary: € 90k", None),
         ("Pay range $ 120", None),
         ("Payrange usd 70000", "Payrange usd 70000"),
@@ -95,7 +94,7 @@ def test_salary_line(spark, description, line):
 
 @pytest.mark.parametrize(
     "label, days",
-    [("12d", 12), ("3h", 0), ("today", 0), (" Just now ", 0), ("unknown", None), ("New", None), ("2w", None), ("5m", None), ("", None), (None, None)],
+    [("0d", 0), ("31d", 31), ("23h", 0), ("TODAY", 0), (" just now", 0), ("d", None), ("recently", None), ("2w", None), ("5m", None), ("", None), (None, None)],
 )
 def test_age_days(spark, label, days):
     assert _one(spark, age_days, label) == days
