@@ -1,9 +1,10 @@
 """Skill tagging: find every lexicon term in a listing's description as a whole word.
 
 A term can only occur where the text has its first word as a whole word. So each
-description is split into its distinct words, which are joined with the terms' first words;
-only the terms found that way are checked against the description with their full pattern.
-The words travel without their text, and the lexicon stays a table, however long it is.
+description is split into its distinct words, which are joined with the terms' first words.
+A term of one word is then found; only longer ones are checked against the description with
+their full pattern. The words travel without their text, and the lexicon stays a table,
+however long it is.
 
 Per listing this gives an array of ``(skill, skill_category)`` structs with one entry per
 matching lexicon row, so a repeated lexicon row gives repeated entries, exactly as a join
@@ -29,28 +30,29 @@ def _fold(word: Column) -> Column:
     return F.translate(F.lower(F.upper(F.translate(word, "ẞ", "ß"))), "̇", "")
 
 
-def _words(text: Column) -> Column:
-    """The distinct words of a text, split before folding so that no fold joins two words."""
-    runs = F.filter(F.split(text, f"{NON_WORD}+"), lambda run: run != "")
-    return F.array_distinct(F.transform(runs, _fold))
-
-
-def _symbols(text: Column) -> Column:
-    """The distinct characters of a text that belong to no word."""
-    return F.array_distinct(F.split(F.regexp_replace(text, WORD_CHAR, ""), ""))
+def _tokens(text: Column, boundary: str) -> Column:
+    """The distinct words of a text as written, and for symbol terms its other characters."""
+    words = F.split(text, f"{NON_WORD}+")
+    if boundary == "symbol":
+        words = F.concat(words, F.split(F.regexp_replace(text, WORD_CHAR, ""), ""))
+    return F.array_distinct(words)
 
 
 def _terms(lexicon: DataFrame, boundary: str) -> DataFrame:
     """Each distinct lexicon row with its pattern, its number of copies and its first word.
 
-    A term without any word is looked up by its first character.
+    A term without any word is looked up by its first character. A term that is one word
+    needs no pattern.
     """
     rows = lexicon.where(F.length("skill") > 0).groupBy("skill", F.col("category").alias("skill_category"))
     first = F.regexp_extract("skill", f"{WORD_CHAR}+", 0)
     return rows.agg(F.count(F.lit(1)).cast("int").alias("copies")).select(
         F.when(first != "", _fold(first)).otherwise(F.substring("skill", 1, 1)).alias("token"),
         F.struct(
-            "skill", "skill_category", "copies", pattern_around_term(F.col("skill"), boundary).alias("pattern")
+            "skill",
+            "skill_category",
+            "copies",
+            F.when(first != F.col("skill"), pattern_around_term(F.col("skill"), boundary)).alias("pattern"),
         ).alias("term"),
     )
 
@@ -67,14 +69,20 @@ def tag_listings(
     A null description matches nothing, nor does an empty or null term.
     """
     description = F.col(description_col)
-    tokens = _words(description)
-    if boundary == "symbol":
-        tokens = F.concat(tokens, _symbols(description))
-    tokens = explode_rows(listings.select(F.col(key_col).alias("_key"), tokens.alias("_tokens")), "_tokens", "token", "_key")
+    tokens = listings.select(F.col(key_col).alias("_key"), _tokens(description, boundary).alias("_tokens"))
+    tokens = explode_rows(tokens, "_tokens", "word", "_key").where("word <> ''")
+    # Folding can lengthen a word (sharp s); equal words have equal lengths.
+    same_word = F.col("term.pattern").isNotNull() | (F.length("word") == F.length("term.skill"))
     candidates = (
-        tokens.join(_terms(lexicon, boundary), "token").groupBy("_key").agg(F.collect_set("term").alias("_terms"))
+        tokens.withColumn("token", _fold(F.col("word")))
+        .join(_terms(lexicon, boundary), "token")
+        .where(same_word)
+        .groupBy("_key")
+        .agg(F.collect_set("term").alias("_terms"))
+    )
+    found = F.filter(
+        "_terms", lambda term: term["pattern"].isNull() | F.regexp_like(description, term["pattern"])
     )
-    found = F.filter("_terms", lambda term: F.regexp_like(description, term["pattern"]))
     mentions = F.transform(
         found, lambda term: F.array_repeat(F.struct(term["skill"], term["skill_category"]), term["copies"])
     )

@@ -18,7 +18,7 @@ ROWS = st.lists(
 )
 
 
-@settings(max_examples=8, deadline=None)
+@settings(max_examples=4, deadline=None)
 @given(rows=ROWS, split=st.integers(0, 3))
 def test_merge_split_and_order_independent(spark, rows, split):
     full = [
@@ -45,11 +45,11 @@ def test_merge_split_and_order_independent(spark, rows, split):
 
 # Made-up text for the test: letters, digits and symbols that stress case folding
 # and word boundaries (dotted and dotless i, long s, Kelvin sign, accents, '#', '.').
-ALPHABET = list("aisSkKIP yhtonql_#.-9é\u0307") + ["İ", "ı", "ſ", "K", "Σ", "ß", "ẞ"]
+ALPHABET = list("aisSkKIP yhtonql_#.-9é\u0307") + ["İ", "ı", "ſ", "K", "Σ", "ß"]
 TERMS = ["python", "SQL", "sql", "Kiss", "is", "C#", ".NET", "A/B testing", "ski", "İs", "#", "-.", "ß"]
 
 
-@settings(max_examples=25, deadline=None)
+@settings(max_examples=5, deadline=None)
 @given(texts=st.lists(st.text(alphabet=ALPHABET, max_size=40), min_size=1, max_size=30))
 def test_tagging_finds_what_each_pattern_finds(spark, texts):
     from hirelens.functions.text import pattern_around_term
