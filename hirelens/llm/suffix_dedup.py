@@ -8,7 +8,11 @@ sampled or not, reach sampled ones by the same step of 0, 1 or 2, so all other s
 merged in by that step, the name there and the few bytes around it. Suffixes that are then
 adjacent with equal 50-byte prefixes are the repeats.
 
-Equal texts are settled beforehand: only the first of them is sorted.
+Sorting costs many times the size of the text, so suffixes that cannot have a partner stay
+out of it. Each 50-byte string has a key, the least hash of the 24-byte strings inside it.
+Equal strings have equal keys and neighbours mostly share theirs, so the keys are few; a
+string whose key no other document has is no repeat. Equal texts are settled beforehand:
+only the first of them is sorted.
 """
 
 from __future__ import annotations
@@ -31,13 +35,46 @@ NAMED = 3 * TRIPLE
 # Bytes a step can add before a named stretch, and those missing to LENGTH behind it.
 BEFORE, BEHIND = 2, LENGTH - NAMED
 
-SAMPLE_SCHEMA = "doc_id long, place int, left int, a long, b long, c long, around long"
+# From a string's start to the start of the last name that any step needs.
+REACH = BEFORE + 2 * TRIPLE
+
+SAMPLE_SCHEMA = "doc_id long, place int, steps int, a long, b long, c long, around long"
 RESULT_SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
 
-def _packed(data: np.ndarray, first: int, size: int, places: np.ndarray) -> np.ndarray:
-    """The ``size`` bytes from ``places + first`` on as one number; zeros outside the text."""
-    padded = np.concatenate([np.zeros(BEFORE, np.int64), data, np.zeros(LENGTH, np.int64)])
+def string_keys(text: bytes) -> np.ndarray:
+    """The key of each 50-byte string of a text: the least hash of its 24-byte strings."""
+    eight = np.ndarray((len(text) - 7,), "<u8", text, strides=(1,))
+    hashes = eight[:-16] * np.uint64(0x9E3779B97F4A7C15)
+    for part in (eight[8:-8], eight[16:]):
+        hashes = ((hashes ^ (hashes >> np.uint64(32))) + part) * np.uint64(0xC2B2AE3D27D4EB4F)
+    least = hashes ^ (hashes >> np.uint64(29))
+    for shift in (1, 2, 4, 8, 11):  # the least of 2, 4, 8, 16 and all 27 hashes
+        least = np.minimum(least[:-shift], least[shift:])
+    return least.view(np.int64)
+
+
+def with_shared_keys(texts: DataFrame, folder: str) -> DataFrame:
+    """The texts that have keys in common with others, and those keys (``shared``)."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in text_slices(batch):
+                keys = [np.unique(string_keys(text)) for text in encoded_texts(rows)]
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("doc_id"), pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "keys"]
+                )
+
+    texts = texts.select("doc_id", "text")
+    texts.mapInArrow(read, "doc_id long, keys array<long>").write.parquet(folder)
+    keys = texts.sparkSession.read.parquet(folder).select("doc_id", F.explode("keys").alias("key"))
+    held = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    shared = keys.join(held.filter("first < last").select("key"), "key")
+    return texts.join(shared.groupBy("doc_id").agg(F.collect_list("key").alias("shared")), "doc_id")
+
+
+def _packed(padded: np.ndarray, first: int, size: int, places: np.ndarray) -> np.ndarray:
+    """The ``size`` bytes from ``places + first`` on as one number."""
     total = np.zeros(len(places), np.int64)
     for step in range(size):
         total = (total << 8) | padded[places + (first + step + BEFORE)]
@@ -45,28 +82,39 @@ def _packed(data: np.ndarray, first: int, size: int, places: np.ndarray) -> np.n
 
 
 def sampled_suffixes(texts: DataFrame) -> DataFrame:
-    """The sampled positions of each text, with a triple of symbols and the bytes around."""
+    """The sampled positions needed to order all strings whose key is ``shared``.
+
+    Each has a triple of symbols, the bytes around its names, and as bits of ``steps`` the
+    steps that lead to it from the start of such a string. The positions behind those, whose
+    names come second and third, have no steps of their own.
+    """
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, text in zip(batch.column("doc_id").to_pylist(), encoded_texts(batch)):
-                data = np.frombuffer(text, np.uint8).astype(np.int64)
-                every = np.arange(len(text) - NAMED + 1)
+            for row, text, shared in zip(
+                batch.column("doc_id").to_pylist(), encoded_texts(batch), batch.column("shared")
+            ):
+                sought = np.isin(string_keys(text), shared.values.to_numpy())
+                sought = np.pad(sought, (REACH + 1, REACH))
+                before = np.cumsum(sought)
+                every = np.flatnonzero(before[REACH + 1 :] > before[: -REACH - 1])
                 every = every[every % 3 != 0]
+                padded = np.pad(np.frombuffer(text, np.uint8), (BEFORE, LENGTH))
                 for start in range(0, len(every), 100_000):
                     places = every[start : start + 100_000]
+                    steps = sum(sought[places + (REACH + 1 - step)].astype(np.int32) << step for step in range(3))
                     columns = [
                         np.full(len(places), row, np.int64),
                         places.astype(np.int32),
-                        (len(text) - places).astype(np.int32),
-                        *(_packed(data, first, SYMBOL, places) for first in range(0, TRIPLE, SYMBOL)),
-                        (_packed(data, -BEFORE, BEFORE, places) << 8 * BEHIND)
-                        | _packed(data, NAMED, BEHIND, places),
+                        steps.astype(np.int32),
+                        *(_packed(padded, first, SYMBOL, places) for first in range(0, TRIPLE, SYMBOL)),
+                        (_packed(padded, -BEFORE, BEFORE, places) << 8 * BEHIND)
+                        | _packed(padded, NAMED, BEHIND, places),
                     ]
-                    names = ["doc_id", "place", "left", "a", "b", "c", "around"]
+                    names = ["doc_id", "place", "steps", "a", "b", "c", "around"]
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
-    return texts.select("doc_id", "text").mapInArrow(sample, SAMPLE_SCHEMA)
+    return texts.select("doc_id", "text", "shared").mapInArrow(sample, SAMPLE_SCHEMA)
 
 
 def name_triples(suffixes: DataFrame, folder: str) -> DataFrame:
@@ -90,28 +138,32 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
     row.
     """
     folder = run_folder(texts.sparkSession, "suffixes")
-    named = name_triples(sampled_suffixes(texts), f"{folder}/triples")
-    # Sampled places of one remainder are 3 apart, so 15 bytes are 5 rows.
+    sampled = sampled_suffixes(with_shared_keys(texts, f"{folder}/keys"))
+    sampled.write.parquet(f"{folder}/sampled")
+    named = name_triples(texts.sparkSession.read.parquet(f"{folder}/sampled"), f"{folder}/triples")
+    # Behind a place with steps, those of its remainder are 3 apart, so 15 bytes are 5 rows.
     onward = Window.partitionBy("doc_id", F.col("place") % 3).orderBy("place")
     longer = named.withColumns(
         {
             "a": F.col("name"),
-            "b": F.coalesce(F.lead("name", TRIPLE // 3).over(onward), F.lit(-1)),
-            "c": F.coalesce(F.lead("name", 2 * TRIPLE // 3).over(onward), F.lit(-1)),
+            "b": F.lead("name", TRIPLE // 3).over(onward),
+            "c": F.lead("name", 2 * TRIPLE // 3).over(onward),
         }
-    ).drop("name")
-    longer.write.parquet(f"{folder}/named")
+    )
+    longer.filter("steps > 0").drop("name").write.parquet(f"{folder}/named")
     longer = texts.sparkSession.read.parquet(f"{folder}/named")
     ordered = name_triples(longer, f"{folder}/longer")
-    merged = ordered.withColumn("step", F.explode(F.array(*map(F.lit, range(3))))).select(
-        "doc_id",
-        (F.col("place") - F.col("step")).alias("start"),
-        (F.col("left") + F.col("step")).alias("left"),
-        "step",
-        "name",
-        F.expr(f"shiftright(around, 8 * step) & {(1 << 8 * BEHIND) - 1}").alias("edge"),
+    merged = (
+        ordered.withColumn("step", F.explode(F.array(*map(F.lit, range(3)))))
+        .filter("shiftright(steps, step) & 1 = 1")
+        .select(
+            "doc_id",
+            (F.col("place") - F.col("step")).alias("start"),
+            "step",
+            "name",
+            F.expr(f"shiftright(around, 8 * step) & {(1 << 8 * BEHIND) - 1}").alias("edge"),
+        )
     )
-    merged = merged.filter((F.col("start") >= 0) & (F.col("left") >= LENGTH))
     first = merged.groupBy("step", "name", "edge").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
     )
