@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,8 +39,10 @@ class Ranks:
     def __init__(self, content: bytes):
         pairs = (line.split() for line in content.splitlines() if line.strip())
         self.ids = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.tokens = {rank: token for token, rank in self.ids.items()}
+        by_id = {rank: token for token, rank in self.ids.items()}
+        self.tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
         self.longest = max(map(len, self.ids))
+        self.beginnings = {token[:size] for token in self.ids for size in range(1, len(token) + 1)}
         self.halves: dict[bytes, tuple[bytes, ...]] = {}
         self.neighbours: dict[tuple[bytes, bytes], bool] = {}
 
@@ -64,6 +67,7 @@ class Ranks:
     def can_follow(self, left: bytes, right: bytes) -> bool:
         """Whether ``left`` + ``right`` is encoded as just these two tokens.
 
+        An empty ``left`` asks whether ``right`` alone is encoded as itself.
         Undoes the merges inside both tokens, latest first. At each point in time the two
         parts that touch must not have had an earlier merge with each other; of equal merges
         the one further left comes first.
@@ -77,6 +81,8 @@ class Ranks:
 
     def _can_follow(self, left: bytes, right: bytes) -> bool:
         ids, never = self.ids, len(self.ids)
+        if not left:
+            return len(self.split(right)) <= 2
         if len(self.split(left)) > 2 or len(self.split(right)) > 2:
             return False
         limit = never
@@ -101,15 +107,18 @@ class PrefixTable:
     def _extend(self, stop: int) -> None:
         """Find the last token of each further prefix, up to ``stop`` bytes."""
         ranks, piece, last = self.ranks, self.piece, self.last
-        ids, known, longest = ranks.ids, ranks.neighbours.get, ranks.longest
+        ids, beginnings, known = ranks.ids, ranks.beginnings, ranks.neighbours.get
+        first = max(0, len(last) - ranks.longest)
         for end in range(len(last), stop + 1):
-            for start in range(end - longest if end > longest else 0, end):
+            while piece[first:end] not in beginnings:  # no token from here reaches this far
+                first += 1
+            for start in range(first, end):
                 token = piece[start:end]
                 if token in ids:
-                    if not start:
-                        if len(ranks.split(token)) <= 2:
-                            break
-                    elif known((last[start], token)) or ranks.can_follow(last[start], token):
+                    fits = known((last[start], token))
+                    if fits is None:
+                        fits = ranks.can_follow(last[start], token)
+                    if fits:
                         break
             last.append(token)  # a single byte at least always fits
 
@@ -196,13 +205,20 @@ def _encoded(batches: Iterator[pa.RecordBatch], content: bytes) -> Iterator[pa.R
 
 def _decoded(batches: Iterator[pa.RecordBatch], content: bytes) -> Iterator[pa.RecordBatch]:
     """Batches of doc_id and ids with the bytes that the ids stand for."""
-    token = byte_encoder(content).ranks.tokens.__getitem__
+    tokens = byte_encoder(content).ranks.tokens
     for batch in batches:
         for start in range(0, batch.num_rows, 1000):
             rows = batch.slice(start, 1000)
-            texts = [b"".join(map(token, ids.as_py() or ())) for ids in rows.column("ids")]
-            columns = [*rows.columns, pa.array(texts, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"])
+            ids = rows.column("ids").fill_null([])
+            # The tokens of all rows lie behind each other, so a row's bytes are one stretch.
+            taken = tokens.take(ids.flatten())
+            sizes = pc.fill_null(pc.binary_length(taken), 0)
+            token_ends = np.cumsum(np.append(0, sizes.to_numpy()))
+            row_ends = np.cumsum(np.append(0, pc.list_value_length(ids).to_numpy()))
+            ends = token_ends[row_ends].astype(np.int32)
+            data = taken.buffers()[2]
+            texts = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), data])
+            yield pa.RecordBatch.from_arrays([*rows.columns, texts], ["doc_id", "ids", "decoded"])
 
 
 def encode_texts(docs: DataFrame, path: str | None = None) -> DataFrame:

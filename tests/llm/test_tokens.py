@@ -66,6 +66,11 @@ def test_decoding_stored_ids(spark):
     )
 
 
+def test_decoding_rows_without_ids(spark):
+    encoded = spark.createDataFrame([(1, None), (2, [])], "doc_id long, ids array<int>").coalesce(1)
+    assert [bytes(row.decoded) for row in byte_bpe.decode_ids(encoded).collect()] == [b"", b""]
+
+
 def test_prefix_table_survives_appends_and_edits():
     with open(vocabulary("byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = byte_bpe.Ranks(file.read())
