@@ -17,7 +17,6 @@ STAGED = "staged AS (SELECT * FROM raw_listings WHERE id IS NOT NULL AND title I
 
 _W = r"[\pL\p{Nd}_]"
 _NW = r"[^\pL\p{Nd}_]"
-_ESCAPED_SKILL = r"regexp_replace(s.skill, '([.+*?^$(){}|\[\]\\])', '\\\1', 'g')"
 
 
 def _mentions(boundary: str) -> str:
@@ -30,7 +29,7 @@ def _mentions(boundary: str) -> str:
     FROM staged l
     JOIN (SELECT skill, category FROM skills WHERE skill IS NOT NULL {word_terms}) s
       ON CASE WHEN contains(lower(translate(l.description_raw, 'İıſK', 'iisk')), lower(s.skill))
-              THEN regexp_matches(l.description_raw, '(?i)(^|{_NW})' || {_ESCAPED_SKILL} || '($|{_NW})')
+              THEN regexp_matches(l.description_raw, '(?i)(^|{_NW})' || regexp_escape(s.skill) || '($|{_NW})')
               ELSE false END
     WHERE l.description_raw IS NOT NULL
 )"""
@@ -66,19 +65,19 @@ pairs AS (
     FROM pair_rows GROUP BY 1, 2 HAVING count(DISTINCT listing_id) >= 2
 )"""
 
-TOKENS = r"""token_lists AS (
-    SELECT id AS listing_id, date_posted,
-           regexp_extract_all(coalesce(salary_raw, ''), '([0-9][0-9,]*(?:\.[0-9]+)?\s*[kK]?)', 1) AS toks
+# An amount and, apart from it, the letter that makes it thousands.
+_AMOUNT = r"'(\d[\d,]*(?:\.\d+)?)(?:\s*([kK]))?'"
+
+TOKENS = f"""amounts AS (
+    SELECT id AS listing_id, date_posted, regexp_extract_all(salary_raw, {_AMOUNT}, 1) AS amount,
+           regexp_extract_all(salary_raw, {_AMOUNT}, 2) AS thousands
     FROM staged
 ),
 tokens AS (
-    SELECT listing_id, date_posted, idx AS token_index,
-           CASE WHEN tok ILIKE '%k'
-                THEN CAST(CAST(regexp_replace(tok, '[^0-9.]', '', 'g') AS DECIMAL(30,8)) * 1000 AS DECIMAL(20,4))
-                ELSE CAST(regexp_replace(tok, '[^0-9.]', '', 'g') AS DECIMAL(20,4)) END AS salary_value
-    FROM (SELECT listing_id, date_posted, unnest(toks) AS tok,
-                 unnest(generate_series(1, len(toks))) AS idx
-          FROM token_lists WHERE len(toks) > 0)
+    SELECT listing_id, date_posted, token_index,
+           CAST(CAST(replace(amount[token_index], ',', '') AS DECIMAL(30,8))
+                * if(coalesce(thousands[token_index], '') = '', 1, 1000) AS DECIMAL(20,4)) AS salary_value
+    FROM amounts, LATERAL (SELECT unnest(range(1, len(amount) + 1)) AS token_index)
 ),
 listing_pay AS (
     SELECT listing_id, date_posted, min(salary_value) AS salary_min, max(salary_value) AS salary_max,
