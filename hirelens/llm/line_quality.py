@@ -1,8 +1,8 @@
 """Quality rules: word counts, repetition, and lines that a host repeats across documents.
 
-Everything is built from Spark's own functions. A line that more than a set share of a
-host's documents hold is boilerplate: it stays in the first document that has it and is
-removed from the others, and a document that this leaves nearly empty is rejected.
+Everything is built from Spark's own functions. A line that many of a host's documents hold,
+or more than a set share of them, is boilerplate: it stays in the first document that has it
+and is removed from the others, and a document that this leaves nearly empty is rejected.
 """
 
 from __future__ import annotations
@@ -22,10 +22,12 @@ WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
-# A line is boilerplate if more than this share of its host's distinct texts hold it, and
-# at least so many of them; a document is rejected if less than this percentage is left.
+# A line is boilerplate if this many of its host's distinct texts hold it, however large the
+# host; on smaller hosts also if more than this share of them do, and at least a few.
+MANY_LINE_TEXTS = 50
 MAX_LINE_PERCENT = 1
-MIN_LINE_TEXTS = 50
+FEW_LINE_TEXTS = 3
+# A document is rejected if less than this percentage is left without its boilerplate.
 MIN_LEFT_PERCENT = 20
 
 
@@ -112,9 +114,12 @@ def boilerplate_lines(features: DataFrame) -> DataFrame:
     lines = texts.select("host", "row", F.explode(F.array_distinct("line_hashes")).alias("line"))
     held = lines.groupBy("host", "line").agg(F.count("*").alias("held"), F.min("row").alias("first_row"))
     return (
-        held.filter(F.col("held") >= MIN_LINE_TEXTS)
+        held.filter(F.col("held") >= FEW_LINE_TEXTS)
         .join(per_host.withColumnRenamed("host", "of"), F.col("host").eqNullSafe(F.col("of")))
-        .filter(F.col("held") * 100 > F.col("texts") * MAX_LINE_PERCENT)
+        .filter(
+            (F.col("held") >= MANY_LINE_TEXTS)
+            | (F.col("held") * 100 > F.col("texts") * MAX_LINE_PERCENT)
+        )
         .select("host", "line", "first_row")
     )
 

@@ -45,9 +45,25 @@ def test_boilerplate_is_removed_and_depleted_documents_go(spark):
     made += [(300 + i, prose(999), "en", "copies", 0) for i in range(80)]
     found = {row.doc_id: row for row in judge_quality(spark.createDataFrame(made, SCHEMA)).collect()}
     cut = {doc_id for doc_id, row in found.items() if row.removed_lines}
-    assert len(cut) == 62 and cut < {*range(60), 100, 101, 102}
+    assert len(cut & {*range(60), 100, 101, 102}) == 62
+    assert len(cut & {*range(200, 230)}) == 29 and len(cut) == 62 + 29
     assert sorted(doc_id for doc_id, row in found.items() if not row.kept) == [100, 101, 102]
 
 
+def test_boilerplate_goes_from_small_and_from_very_large_hosts(spark):
+    menu = "Home | Timetable of the harbour ferries | Tickets | Contact the ferry office"
+    made = [(i, f"{menu}\n{prose(i)}", "en", "small", 0) for i in range(20)]
+    made += [(50 + i, f"{menu}\nPage {i}", "en", "small", 0) for i in range(2)]
+    made += [(60 + i, f"{menu}\n{prose(i)}", "en", "two pages", 0) for i in range(2)]
+    made += [(1000 + i, f"{menu}\n{prose(i)}", "en", "large", 0) for i in range(60)]
+    made += [(2000 + i, f"Entry {i} of the register", "en", "large", 0) for i in range(7000)]
+    made += [(1100 + i, f"{menu} (old)\n{prose(i)}", "en", "large", 0) for i in range(40)]
+    found = {row.doc_id: row for row in judge_quality(spark.createDataFrame(made, SCHEMA)).collect()}
+    cut = {doc_id for doc_id, row in found.items() if row.removed_lines}
+    assert len(cut & {*range(20), 50, 51}) == 21 and len(cut & {*range(1000, 1060)}) == 59
+    assert len(cut) == 21 + 59
+    assert not found[50].kept and not found[51].kept and found[5].kept and found[1005].kept
+
+
 def test_empty_table(spark):
     assert judge_quality(spark.createDataFrame([], SCHEMA)).count() == 0
