@@ -39,6 +39,30 @@ def test_repeated_passages_are_cut_from_later_documents_only(spark):
             assert after[doc_id] == text
 
 
+def test_every_passage_of_51_words_is_cut_to_its_ends(spark):
+    pick = random.Random(5)
+
+    def words(count, longest=7):
+        return " ".join(
+            "".join(pick.choices("abcdefghijklmnoprstuvwyéß", k=pick.randint(2, longest))) for _ in range(count)
+        )
+
+    made, planted = [], {}
+    for n in range(1500):
+        passage = words(51, 6 + n % 3)
+        made.append((n, f"{words(60)} {passage} {words(60)}", "en", "h", 0))
+        before = f"{words(n % 70)}, "
+        made.append((10_000 + n, f"{before}{passage}; {words(40)}", "en", "h", 0))
+        planted[10_000 + n] = (len(before.encode()), len(before.encode()) + len(passage.encode()))
+    docs = spark.createDataFrame(made, SCHEMA)
+    found = {r.doc_id: r for r in repeated_passages(docs).collect()}
+    assert found.keys() == planted.keys()
+    for doc_id, (start, end) in planted.items():
+        [span] = found[doc_id].spans
+        assert span[0] in (start - 1, start) and span[1] == end
+        assert found[doc_id].first_doc_ids == [doc_id - 10_000]
+
+
 def edit_distance_to_part(passage, region):
     row = [0] * (len(region) + 1)
     for i, a in enumerate(passage, 1):
