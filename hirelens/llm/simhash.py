@@ -1,10 +1,10 @@
-"""Near-duplicate texts by SimHash fingerprints and multi-index hashing.
+"""Near-duplicate texts by SimHash fingerprints and a table of their neighbours.
 
 Two fingerprints within a few bits of each other always have a common neighbour half way
-between them. So each fingerprint is entered into the table under every value that a small
-Hamming ball inside one of its segments gives, the other segments unchanged. Fingerprints
-that meet under one value are at most the allowed distance apart, however many there are:
-each is compared with the first of them, and no list of all pairs arises.
+between them. So each fingerprint is entered into one table under every value in a small
+Hamming ball around it, with bits flipped anywhere in the 64. Fingerprints that meet under one
+value are near each other, however many there are: each is compared with the first of them,
+and no list of all pairs arises.
 """
 
 from __future__ import annotations
