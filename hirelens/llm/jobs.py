@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from hirelens.llm.byte_bpe import encoding_digests
 from hirelens.llm.chunk_dedup import repeated_passages
 from hirelens.llm.decontamination import find_leaks
+from hirelens.llm.exact_dedup import equal_texts
 from hirelens.llm.line_quality import judge_quality
-from hirelens.llm.shuffled_shards import read_shards, write_shuffled
+from hirelens.llm.shuffled_shards import in_shards, write_shuffled
 from hirelens.llm.simhash import near_duplicates
 from hirelens.llm.suffix_dedup import remove_repeats
 from hirelens.llm.token_counts import count_tokens
-from hirelens.llm.token_files import read_token_files, with_checksums, write_token_files
+from hirelens.llm.token_files import stored_tokens, with_checksums, with_starts, write_token_files
+from hirelens.llm.token_links import token_links
 from hirelens.llm.url_rules import judge_urls
 from hirelens.sources.storage import run_folder
 from hirelens.sources.tables import table_path
@@ -53,15 +55,15 @@ def shuffled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "shuffled_documents")
     write_shuffled(_read(spark, data_dir, "documents"), folder)
     text = F.coalesce("text", F.lit(""))
-    return read_shards(spark, folder, SHARDS).select(
+    measured = spark.read.parquet(folder).select(
+        "bucket",
+        "place",
         "doc_id",
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("rows").alias("law"),
-        "shard",
-        "slot",
-        F.lit(None).cast("int").alias("grown_shard"),
     )
+    return in_shards(measured, SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +82,7 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every document's token ids to Parquet, and check them as read back."""
     folder = run_folder(spark, "token_files")
     write_token_files(_read(spark, data_dir, "documents"), folder, END_OF_DOCUMENT)
-    return with_checksums(read_token_files(spark, folder))
+    return with_starts(with_checksums(stored_tokens(spark, folder)))
 
 
 def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,3 +98,13 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_document_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document keeps without the 50-byte strings of earlier documents."""
     return remove_repeats(_read(spark, data_dir, "documents"))
+
+
+def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with equal texts, and which document of each stays."""
+    return equal_texts(_read(spark, data_dir, "documents"))
+
+
+def token_correspondence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers correspond in every document."""
+    return token_links(_read(spark, data_dir, "documents"))

@@ -22,9 +22,10 @@ def write_shuffled(
 ) -> None:
     """Write every row of ``docs`` to ``folder``, with its ``bucket`` and ``place`` there.
 
-    Nulls and repeated rows are records like any other: a row's position in its file takes
-    part in the hash, so copies spread too. Existing columns ``bucket`` and ``place`` are
-    replaced.
+    Nulls and repeated rows are records like any other: a row's position in its partition takes
+    part in the hash, so copies spread too. The same seed gives the same order again as long
+    as ``docs`` is read in the same partitions; to repeat a shuffle after that, keep its
+    files. Existing columns ``bucket`` and ``place`` are replaced.
     """
     docs = docs.drop("bucket", "place")
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(64)
@@ -34,7 +35,7 @@ def write_shuffled(
     record = F.struct("doc_id", *[c for c in docs.columns if c != "doc_id"])
     scattered = docs.select(
         F.pmod(mixed, F.lit(buckets)).cast("int").alias("bucket"), record.alias("record")
-    ).repartition(buckets, "bucket")
+    ).repartitionById(buckets, "bucket")
     shuffled = scattered.groupBy("bucket").agg(
         F.shuffle(F.collect_list("record"), seed).alias("records")
     )
@@ -45,26 +46,27 @@ def write_shuffled(
 
 def read_shards(spark: SparkSession, folder: str, shards: int) -> DataFrame:
     """The shuffled table with each row's ``shard`` and gapless ``slot`` in it."""
-    table = spark.read.parquet(folder)
+    return in_shards(spark.read.parquet(folder), shards)
+
+
+def in_shards(table: DataFrame, shards: int) -> DataFrame:
+    """Rows of the shuffled files with ``shard`` and ``slot`` in place of ``bucket`` and ``place``.
+
+    ``table`` must hold every row, but only the columns that are needed: whoever wants to know
+    no more than where each record went never moves the records themselves.
+    """
     # One row per bucket: small enough to be summed up in order by one task.
     sizes = table.groupBy("bucket").agg(F.count("*").alias("rows"))
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.orderBy("bucket").rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing
     )
-    offsets = sizes.select(
-        "bucket",
-        F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("first"),
-        F.sum("rows").over(everything).alias("total"),
-    )
+    first, total = F.coalesce(F.sum("rows").over(before), F.lit(0)), F.sum("rows").over(everything)
+    offsets = sizes.select("bucket", first.alias("first"), total.alias("total")).alias("offsets")
     # Shard k holds positions from ceil(k * total / shards) up to the next shard's first.
-    position = F.col("first") + F.col("place")
-    return (
-        table.drop("shard", "slot")
-        .join(offsets, "bucket")
-        .withColumn("shard", F.expr(f"cast((first + place) * {shards} div total as int)"))
-        .withColumn(
-            "slot", position - F.expr(f"(shard * total + {shards - 1}) div {shards}")
-        )
-        .drop("bucket", "place", "first", "total")
+    position, total = "(offsets.first + rows.place)", "offsets.total"
+    shard = f"cast({position} * {shards} div {total} as int)"
+    others = [f"rows.`{c}`" for c in table.columns if c not in ("bucket", "place", "shard", "slot")]
+    return table.alias("rows").join(offsets, F.expr("rows.bucket = offsets.bucket")).selectExpr(
+        *others, f"{shard} shard", f"{position} - ({shard} * {total} + {shards - 1}) div {shards} slot"
     )

@@ -13,10 +13,11 @@ import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from tokenizers import PreTokenizedString, Tokenizer
 
 from hirelens.llm.batches import BoundedCache, encoded_texts, text_slices, tokenizer_file
 
@@ -60,8 +61,7 @@ class TokenCounter:
     def __init__(self, definition: str):
         spec = json.loads(definition)
         tokenizer = Tokenizer.from_str(definition)
-        self.normalize = tokenizer.normalizer.normalize_str
-        self.pre_tokenize = tokenizer.pre_tokenizer.pre_tokenize_str
+        self.normalizer, self.pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
         self.word_end = spec["model"]["end_of_word_suffix"] or ""
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(spec["model"]["merges"])}
         special = sorted((t["content"] for t in spec["added_tokens"]), key=len, reverse=True)
@@ -77,23 +77,26 @@ class TokenCounter:
         found = len(self.special.findall(text))
         for part in self.special.split(text):
             if part:
-                pieces = self.pre_tokenize(self.normalize(part))
+                pieces = self.pre_tokenizer.pre_tokenize_str(self.normalizer.normalize_str(part))
                 found += sum(self.by_piece[piece] for piece, _ in pieces if piece)
         return found
 
     def _learn(self, words: list[bytes]) -> None:
-        """Count new words in one go: the pre-tokenizer costs far more per call than per word."""
+        """Count new words in one go: the pre-tokenizer costs far more per call than per word.
+
+        A piece belongs to the word in which it begins in the text as given.
+        """
         text = b" ".join(words).decode()
-        normal = self.normalize(text)
-        parts = normal.split(" ")
-        if self.special.search(text) or len(parts) != len(words):
-            return  # special strings or other white space: these words are counted one by one
-        counts, at, end = [0] * len(words), 0, len(parts[0])
-        by_piece = self.by_piece
-        for piece, (start, _) in self.pre_tokenize(normal):
+        if self.special.search(text):
+            return  # these words are counted one by one
+        pieces = PreTokenizedString(text)
+        pieces.normalize(self.normalizer.normalize)
+        self.pre_tokenizer.pre_tokenize(pieces)
+        counts, at, end = [0] * len(words), -1, 0
+        by_piece, ends = self.by_piece, accumulate(len(word.decode()) + 1 for word in words)
+        for piece, (start, _), _ in pieces.get_splits("original", "char"):
             while start >= end:
-                at += 1
-                end += 1 + len(parts[at])
+                at, end = at + 1, next(ends)
             counts[at] += by_piece[piece]
         if len(self.by_word) + len(words) > self.by_word.limit:
             self.by_word.clear()

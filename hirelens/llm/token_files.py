@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
 from hirelens.llm.batches import BoundedCache, encoded_texts, text_slices, tokenizer_file
@@ -32,33 +33,39 @@ FILE_OPTIONS = {
 }
 
 
+# Marks that can follow a word, without those that special strings are made of.
+PUNCTUATION = ".,;:!?*$%#&"
+
+
 class WordEncoder:
-    """Encodes texts with a ``tokenizers`` file whose tokens never span white space."""
+    """Encodes texts with a ``tokenizers`` file that lower-cases, and whose tokens never span white space.
+
+    Letters and the punctuation after them are separate for the tokenizer, so each is
+    remembered by itself. A plain word goes straight to the tokenizer's merges.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.by_word = BoundedCache(lambda word: self._encode([word])[0], limit=600_000)
-
-    def _encode(self, words: list[bytes]) -> list[bytes]:
-        """Packed ids of each word, from one call: calls cost far more than words."""
-        texts = [word.decode() for word in words]
-        found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
-        ids = np.array(found.ids, np.int32)
-        begins = np.array([start for start, _ in found.offsets], np.int64)
-        ends = np.cumsum([len(text) + 1 for text in texts])
-        cuts = np.searchsorted(begins, ends).tolist()
-        return [ids[a:b].tobytes() for a, b in zip([0, *cuts], cuts)]
+        self.merge = self.tokenizer.model.tokenize
+        self.by_part = BoundedCache(self._encode_part, limit=500_000)
+        self.by_word = BoundedCache(self._encode_word, limit=500_000)
+
+    def _encode_part(self, part: str) -> bytes:
+        if part.isascii() and part.isalpha():
+            return array("i", [token.id for token in self.merge(part.lower())]).tobytes()
+        return array("i", self.tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
+
+    def _encode_word(self, word: bytes) -> bytes:
+        text = word.decode()
+        letters = text.rstrip(PUNCTUATION)
+        if len(letters) == len(text) or not letters[-1:].isalpha():
+            return self.by_part[text]
+        return self.by_part[letters] + self.by_part[text[len(letters) :]]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Packed 32-bit ids of each UTF-8 text. Words not met before are encoded together."""
-        split = [text.split() for text in texts]
-        new = [w for w in set().union(*split).difference(self.by_word) if len(w) < 256]
-        if len(self.by_word) + len(new) > self.by_word.limit:
-            self.by_word.clear()
-            new = [w for w in set().union(*split) if len(w) < 256]
-        for start in range(0, len(new), 1000):
-            words = new[start : start + 1000]
-            self.by_word.update(zip(words, self._encode(words)))
+        """Packed 32-bit ids of each UTF-8 text."""
+        # Special strings are written in lower case; only there case matters.
+        split = [(text if b"<|" in text else text.lower()).split() for text in texts]
         return [b"".join(map(self.by_word.__getitem__, words)) for words in split]
 
 
@@ -111,20 +118,30 @@ def write_token_files(
     ).parquet(folder)
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """doc_id, start, n_tokens and ids per document; ``start`` counts all ids before it."""
-    files = spark.read.schema(FILE_SCHEMA).parquet(folder)
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of the token files as written."""
+    return spark.read.schema(FILE_SCHEMA).parquet(folder)
+
+
+def with_starts(files: DataFrame) -> DataFrame:
+    """``files`` with ``start``, the number of all ids before each document, in place of its shard."""
     # One row per written shard: small enough to be summed up in order by one task.
     totals = files.groupBy("shard").agg(F.sum("n_tokens").alias("total"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select("shard", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
-    return files.join(starts, "shard").select(
-        "doc_id", (F.col("base") + F.col("shard_start")).alias("start"), "n_tokens", "ids"
-    )
+    others = [c for c in files.columns if c not in ("shard", "doc_id", "shard_start")]
+    start = (F.col("base") + F.col("shard_start")).alias("start")
+    return files.join(starts, "shard").select("doc_id", start, *others)
+
+
+def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """doc_id, start, n_tokens and ids per document; ``start`` counts all ids before it."""
+    return with_starts(stored_tokens(spark, folder))
 
 
 def with_checksums(tokens: DataFrame) -> DataFrame:
-    """doc_id, start, n_tokens and the CRC-32 of the ids as little-endian 32-bit integers."""
+    """``tokens`` with the CRC-32 of the ids, as little-endian 32-bit integers, in place of the ids."""
+    others = [c for c in tokens.columns if c != "ids"]
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,10 +149,8 @@ def with_checksums(tokens: DataFrame) -> DataFrame:
                 zlib.crc32(ids.values.to_numpy().astype("<u4").tobytes()) for ids in batch.column("ids")
             ]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array(sums, pa.int64())],
-                ["doc_id", "start", "n_tokens", "ids_crc32"],
+                [*(batch.column(c) for c in others), pa.array(sums, pa.int64())], [*others, "ids_crc32"]
             )
 
-    return tokens.select("doc_id", "start", "n_tokens", "ids").mapInArrow(
-        check, "doc_id long, start long, n_tokens long, ids_crc32 long"
-    )
+    kept = tokens.select(*others, "ids")
+    return kept.mapInArrow(check, StructType([*kept.schema.fields[:-1], StructField("ids_crc32", LongType())]))

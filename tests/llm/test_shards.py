@@ -12,7 +12,7 @@ def shuffled(spark, docs, folder, **options):
 
 
 def test_every_row_has_one_place(spark, scratch):
-    docs = spark.createDataFrame(rows() * 5, SCHEMA)
+    docs = spark.createDataFrame(rows() * 5, SCHEMA).toDF("doc_id", "text", "first", "total", "place_of_bucket")
     table = shuffled(spark, docs, f"{scratch}/small", bucket_bytes=60_000)
     assert sorted(map(repr, table.drop("shard", "slot").collect())) == sorted(map(repr, docs.collect()))
     slots = defaultdict(list)

@@ -41,6 +41,22 @@ def test_counts_match_the_library(spark):
     assert in_order(token_counts.count_tokens(docs, limit=50)) == sorted(expected, key=repr)
 
 
+def test_counts_of_odd_words_learned_together():
+    """Made-up texts with every kind of white space, combining marks and special strings."""
+    with open(vocabulary("word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    library, pick = Tokenizer.from_str(definition), random.Random(11)
+    spaces = [chr(c) for c in range(0x3001) if chr(c).isspace()]
+    parts = [*spaces, *" " * 30, "\u0301", "\u200b", "\ufeff", "\x00", "<|endoftext|>", "12", "km", "don't", "éclair", "e", "İ", "ﬁ", "日本"]
+    parts += [f"word{n}" for n in range(40)]
+    for _ in range(60):
+        texts = ["".join(pick.choice(parts) for _ in range(pick.randrange(60))) for _ in range(50)]
+        if pick.random() < 0.7:
+            texts = [text.replace("<|endoftext|>", "") for text in texts]
+        counts = token_counts.TokenCounter(definition).count([text.encode() for text in texts])
+        assert counts == [len(found.ids) for found in library.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_merging_stops_when_no_pair_has_a_rank():
     ranks = {("a", "b"): 0, ("ab", "c"): 1, ("b", "c"): 2}
     assert token_counts.tokens_after_merging("abcbc", ranks) == 2
