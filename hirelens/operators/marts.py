@@ -14,12 +14,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.functions.exact import WHOLE, quotient, whole_part_of_sum
 from hirelens.functions.text import salary_token_texts, salary_token_value, week_start
 from hirelens.operators.matching import explode_rows, tag_listings
 
 SALARY_VALUE = "decimal(20,4)"
-# Pay values have 4 decimals; sums of them are added up as whole ten-thousandths.
-WHOLE = "decimal(38,0)"
 
 
 def pay_facts(staged: DataFrame) -> DataFrame:
@@ -55,35 +54,31 @@ def _mean_pay(priced: DataFrame, *keys: str, **figures: tuple) -> DataFrame:
     """Mean of the listings' mean pay per group, rounded once (half-up, to cents).
 
     Listings are first summed by their number of pay values; the few sums of a group are
-    then added over a common denominator, so the mean is exact until it is rounded. A mean
-    of 10^10 or more does not fit ``decimal(12,2)`` and is null. ``figures`` are further
-    columns: a name and its (function, column), a minimum or a maximum.
+    divided by those numbers, whole parts apart from rests, so the mean is exact until it is
+    rounded. A mean of 10^10 or more does not fit ``decimal(12,2)`` and is null. ``figures``
+    are further columns: a name and its (function, column), a minimum or a maximum.
     """
-    sums = priced.groupBy(*keys, "salary_count").agg(
+    sums = priced.groupBy(*keys, F.col("salary_count").cast("bigint").alias("n")).agg(
+        # Pay values have 4 decimals; sums of them are added up as whole ten-thousandths.
         F.sum((F.col("salary_total") * 10_000).cast(WHOLE)).cast(WHOLE).alias("total"),
         F.count(F.lit(1)).alias("listings"),
         *[function(column).alias(name) for name, (function, column) in figures.items()],
     )
+    rest = F.expr("bigint(total % n)")
     groups = sums.groupBy(*keys).agg(
-        F.collect_list(F.struct(F.col("salary_count").cast(WHOLE).alias("n"), "total")).alias("parts"),
+        F.sum(F.expr(quotient("total", "n"))).cast(WHOLE).alias("whole"),
+        F.collect_list(F.when(rest > 0, F.struct(rest.alias("rest"), F.col("n")))).alias("fractions"),
         F.sum("listings").alias("priced_listings"),
         *[function(name).alias(name) for name, (function, _) in figures.items()],
     )
-    fraction = F.expr(
-        f"""aggregate(parts, named_struct('top', cast(0 as {WHOLE}), 'bottom', cast(1 as {WHOLE})), (sum, part) ->
-        if(sum.bottom % part.n = 0,
-           named_struct('top', cast(sum.top + part.total * cast(sum.bottom div part.n as {WHOLE}) as {WHOLE}),
-                        'bottom', sum.bottom),
-           named_struct('top', cast(sum.top * part.n + part.total * sum.bottom as {WHOLE}),
-                        'bottom', cast(sum.bottom * part.n as {WHOLE}))))"""
-    )
-    # Cents are hundreds of ten-thousandths; adding half a cent rounds up.
-    cents = F.expr("(2 * sum.top + 100 * sum.bottom * priced_listings) div (200 * sum.bottom * priced_listings)")
-    return (
-        groups.withColumn("sum", fraction)
-        .withColumn("avg_salary", (cents.cast("decimal(20,0)") * F.lit(0.01).cast("decimal(3,2)")).try_cast("decimal(12,2)"))
-        .drop("parts", "sum")
+    # Cents are hundreds of ten-thousandths; adding half a cent per listing rounds up.
+    rounded = groups.withColumn(
+        "top", F.expr(f"cast(whole + {whole_part_of_sum('fractions')} + 50 * priced_listings AS {WHOLE})")
     )
+    cents = F.expr(quotient("top", "100 * priced_listings")).cast("decimal(20,0)")
+    return rounded.withColumn(
+        "avg_salary", (cents * F.lit(0.01).cast("decimal(3,2)")).try_cast("decimal(12,2)")
+    ).drop("whole", "fractions", "top")
 
 
 def _distinct_skill_rows(facts: DataFrame, *cols: str) -> DataFrame:

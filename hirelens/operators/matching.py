@@ -1,10 +1,10 @@
 """Skill tagging: find every lexicon term in a listing's description as a whole word.
 
-A term can only occur where the text has its first word as a whole word. So each
-description is split into its distinct words, which are joined with the terms' first words.
-A term of one word is then found; only longer ones are checked against the description with
-their full pattern. The words travel without their text, and the lexicon stays a table,
-however long it is.
+A term can only occur where its first word stands as a whole word. So each description gives,
+where it is read, a short stretch of text for every word that may begin a term: as many
+characters as the longest term has, and one more. These stretches are joined with the
+terms by their first word and compared there. Neither descriptions nor the words that begin
+no term ever leave the scan, and the lexicon stays a table, however long it is.
 
 Per listing this gives an array of ``(skill, skill_category)`` structs with one entry per
 matching lexicon row, so a repeated lexicon row gives repeated entries, exactly as a join
@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from hirelens.functions.text import WORD_CHAR, pattern_around_term
 
 NON_WORD = WORD_CHAR.replace("[", "[^", 1)
+# A word, or the one character that a term without a leading word begins with.
+LEADING = f"(?s)^({WORD_CHAR}+|.)"
+# Bits of the table that tells words that begin a term from most others.
+SIEVE_BITS = 1 << 15
 
 
 def _fold(word: Column) -> Column:
@@ -30,6 +34,43 @@ def _fold(word: Column) -> Column:
     return F.translate(F.lower(F.upper(F.translate(word, "ẞ", "ß"))), "̇", "")
 
 
+def _terms(lexicon: DataFrame, boundary: str) -> DataFrame:
+    """Each distinct lexicon row with its first word, its number of copies and its pattern.
+
+    A term that is one word needs no pattern.
+    """
+    rows = lexicon.where(F.length("skill") > 0).groupBy("skill", F.col("category").alias("skill_category"))
+    first = F.regexp_extract("skill", LEADING, 1)
+    one_word = F.regexp_like("skill", F.lit(f"^{WORD_CHAR}+$"))
+    return rows.agg(F.count(F.lit(1)).cast("int").alias("copies")).select(
+        _fold(first).alias("token"),
+        F.struct("skill", "skill_category", "copies").alias("term"),
+        F.when(~one_word, F.concat(F.lit("^"), pattern_around_term(F.col("skill"), boundary))).alias("pattern"),
+    )
+
+
+def _slot(token: Column, more: bool = False) -> Column:
+    """The bit of a folded first word; ``more`` gives another one, for terms that go on after it."""
+    return F.pmod(F.xxhash64(token, F.lit(more)), F.lit(SIEVE_BITS)).cast("int")
+
+
+def _sieve(lexicon: DataFrame) -> Column:
+    """SIEVE_BITS bits as an array of longs: those of the terms' first words are set."""
+    first = F.regexp_extract("skill", LEADING, 1)
+    goes_on = F.when(F.length(first) < F.length("skill"), _slot(_fold(first), more=True))
+    slots = lexicon.where(F.length("skill") > 0).agg(
+        F.array_union(F.collect_set(_slot(_fold(first))), F.collect_set(goes_on)).alias("slots")
+    )
+    words = f"""transform(sequence(0, {SIEVE_BITS // 64 - 1}), word ->
+        aggregate(filter(slots, slot -> slot div 64 = word), 0L, (bits, slot) -> bits | shiftleft(1L, slot % 64)))"""
+    return slots.select(F.expr(words)).scalar()
+
+
+def _is_set(slot: Column) -> Column:
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63))
+    return F.get("sieve", F.shiftright(slot, 6)).bitwiseAND(bit) != 0
+
+
 def _tokens(text: Column, boundary: str) -> Column:
     """The distinct words of a text as written, and for symbol terms its other characters."""
     words = F.split(text, f"{NON_WORD}+")
@@ -38,23 +79,23 @@ def _tokens(text: Column, boundary: str) -> Column:
     return F.array_distinct(words)
 
 
-def _terms(lexicon: DataFrame, boundary: str) -> DataFrame:
-    """Each distinct lexicon row with its pattern, its number of copies and its first word.
+def _stretches(keyed: DataFrame, lexicon: DataFrame, boundary: str) -> DataFrame:
+    """Words of each text that begin a term, and stretches around those whose term goes on.
 
-    A term without any word is looked up by its first character. A term that is one word
-    needs no pattern.
+    A stretch is long enough for any term, and no word character stands right before it. A few
+    others may be among them. ``keyed`` has the columns ``_key`` and ``text``; repeats within
+    a text are left out.
     """
-    rows = lexicon.where(F.length("skill") > 0).groupBy("skill", F.col("category").alias("skill_category"))
-    first = F.regexp_extract("skill", f"{WORD_CHAR}+", 0)
-    return rows.agg(F.count(F.lit(1)).cast("int").alias("copies")).select(
-        F.when(first != "", _fold(first)).otherwise(F.substring("skill", 1, 1)).alias("token"),
-        F.struct(
-            "skill",
-            "skill_category",
-            "copies",
-            F.when(first != F.col("skill"), pattern_around_term(F.col("skill"), boundary)).alias("pattern"),
-        ).alias("term"),
-    )
+    tokens = keyed.select("_key", "text", _tokens(F.col("text"), boundary).alias("tokens"), _sieve(lexicon).alias("sieve"))
+    begins = F.filter("tokens", lambda t: (t != "") & _is_set(_slot(_fold(t))))
+    begun = tokens.select("_key", "text", "sieve", begins.alias("begins"))
+    goes_on = F.filter("begins", lambda t: _is_set(_slot(_fold(t), more=True)))
+    quoted = F.transform(goes_on, lambda t: F.concat(F.lit("\\Q"), t, F.lit("\\E")))
+    begun = begun.select("_key", "text", "begins", F.array_join(quoted, "|").alias("first"))
+    longest = lexicon.agg(F.coalesce(F.max(F.length("skill")), F.lit(0)).cast("string")).scalar()
+    around = F.concat(F.lit(f"(?s)(?<!{WORD_CHAR})(?=((?:"), F.col("first"), F.lit(").{0,"), longest, F.lit("}))"))
+    longer = F.when(F.col("first") != "", F.regexp_extract_all("text", around, F.lit(1))).otherwise(F.array())
+    return explode_rows(begun.select("_key", F.array_union("begins", longer).alias("found")), "found", "stretch", "_key")
 
 
 def tag_listings(
@@ -68,27 +109,24 @@ def tag_listings(
 
     A null description matches nothing, nor does an empty or null term.
     """
-    description = F.col(description_col)
-    tokens = listings.select(F.col(key_col).alias("_key"), _tokens(description, boundary).alias("_tokens"))
-    tokens = explode_rows(tokens, "_tokens", "word", "_key").where("word <> ''")
+    keyed = listings.select(F.col(key_col).alias("_key"), F.col(description_col).alias("text"))
+    word = F.regexp_extract("stretch", LEADING, 1)
     # Folding can lengthen a word (sharp s); equal words have equal lengths.
-    same_word = F.col("term.pattern").isNotNull() | (F.length("word") == F.length("term.skill"))
-    candidates = (
-        tokens.withColumn("token", _fold(F.col("word")))
+    same_word = F.col("pattern").isNull() & (F.length(word) == F.length("term.skill"))
+    mentioned = (
+        _stretches(keyed, lexicon, boundary)
+        .withColumn("token", _fold(word))
         .join(_terms(lexicon, boundary), "token")
-        .where(same_word)
+        .where(same_word | F.regexp_like("stretch", F.col("pattern")))
         .groupBy("_key")
         .agg(F.collect_set("term").alias("_terms"))
     )
-    found = F.filter(
-        "_terms", lambda term: term["pattern"].isNull() | F.regexp_like(description, term["pattern"])
-    )
     mentions = F.transform(
-        found, lambda term: F.array_repeat(F.struct(term["skill"], term["skill_category"]), term["copies"])
+        "_terms", lambda term: F.array_repeat(F.struct(term["skill"], term["skill_category"]), term["copies"])
     )
     skills = F.coalesce(F.flatten(mentions), F.array()).cast("array<struct<skill:string,skill_category:string>>")
     return (
-        listings.join(candidates, F.col(key_col) == F.col("_key"), "left")
+        listings.join(mentioned, F.col(key_col) == F.col("_key"), "left")
         .withColumn("skills", skills)
         .drop("_key", "_terms")
     )

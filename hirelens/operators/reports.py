@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hirelens.operators.staging import filter_date_range
 
 
-def _ranked(df: DataFrame, order: list[Column], k: int | None) -> DataFrame:
+def ranked(df: DataFrame, order: list[Column], k: int | None) -> DataFrame:
     """Sort, keep the first k rows (all when k is None) and number them 1..k."""
     top = df.orderBy(*order)
     if k is not None:
@@ -34,7 +34,7 @@ def skill_rankings(frequency: DataFrame, lo: dt.date | str, hi: dt.date | str, k
         F.col("skill").asc(),
         F.col("skill_category").asc_nulls_last(),
     ]
-    return _ranked(filter_date_range(frequency, "last_seen", lo, hi), order, k).select(
+    return ranked(filter_date_range(frequency, "last_seen", lo, hi), order, k).select(
         "rank", "skill", "skill_category", "listing_count"
     )
 
@@ -46,7 +46,7 @@ def salary_rankings(salary: DataFrame, lo: dt.date | str, hi: dt.date | str, k:
         F.col("skill").asc(),
         F.col("skill_category").asc_nulls_last(),
     ]
-    return _ranked(filter_date_range(salary, "last_seen", lo, hi), order, k).select(
+    return ranked(filter_date_range(salary, "last_seen", lo, hi), order, k).select(
         "rank", "skill", "skill_category", "min_salary", "avg_salary", "max_salary", "coverage_pct"
     )
 
@@ -54,7 +54,7 @@ def salary_rankings(salary: DataFrame, lo: dt.date | str, hi: dt.date | str, k:
 def top_skills(trends: DataFrame, n: int = 5) -> DataFrame:
     """The n skills with the largest summed weekly listing count (categories merged)."""
     totals = trends.groupBy("skill").agg(F.sum("listing_count").alias("total_count"))
-    return _ranked(totals, [F.col("total_count").desc(), F.col("skill").asc()], n).select(
+    return ranked(totals, [F.col("total_count").desc(), F.col("skill").asc()], n).select(
         "rank", "skill", "total_count"
     )
 
@@ -86,7 +86,7 @@ def trend_series(
 def skill_options(trends: DataFrame, lo: dt.date | str, hi: dt.date | str) -> DataFrame:
     """Distinct skills with a week starting in [lo, hi], numbered in binary order."""
     skills = filter_date_range(trends, "week_start", lo, hi).select("skill").distinct()
-    return _ranked(skills, [F.col("skill").asc()], None).select("skill", F.col("rank").alias("position"))
+    return ranked(skills, [F.col("skill").asc()], None).select("skill", F.col("rank").alias("position"))
 
 
 def category_totals(hiring: DataFrame, lo: dt.date | str, hi: dt.date | str) -> DataFrame:
@@ -122,7 +122,7 @@ def cooccurrence_report(pairs: DataFrame, min_count: int | None = None) -> DataF
         cooccurrence_bounds(pairs).select("default_threshold").scalar() if min_count is None else min_count
     )
     order = [F.col("cooccurrence_count").desc(), F.col("skill_a").asc(), F.col("skill_b").asc()]
-    return _ranked(filter_cooccurrence(pairs, threshold), order, None).select(
+    return ranked(filter_cooccurrence(pairs, threshold), order, None).select(
         "rank", "skill_a", "skill_b", "cooccurrence_count"
     )
 
@@ -141,7 +141,7 @@ def mirror_pairs(pairs: DataFrame) -> DataFrame:
 def matrix_axis(pairs: DataFrame) -> DataFrame:
     """Distinct skills of the pairs, numbered in binary order."""
     skills = pairs.select(F.col("skill_a").alias("skill")).union(pairs.select("skill_b")).distinct()
-    return _ranked(skills, [F.col("skill").asc()], None).select("skill", F.col("rank").alias("position"))
+    return ranked(skills, [F.col("skill").asc()], None).select("skill", F.col("rank").alias("position"))
 
 
 def cooccurrence_matrix(pairs: DataFrame, min_count: int = 2) -> DataFrame:

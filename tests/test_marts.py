@@ -1,7 +1,11 @@
 """Marts and reports on a small listings table worked out by hand."""
 
 import datetime as dt
+import random
+from collections import defaultdict
 from decimal import Decimal
+from fractions import Fraction
+from math import floor
 
 import pytest
 from pyspark.sql import functions as F
@@ -104,6 +108,23 @@ def test_mean_pay_is_rounded_once(spark):
     assert {r.skill: str(r.avg_salary) for r in found.collect()} == {"x": "0.02", "y": "1.17", "z": "0.01"}
 
 
+def test_mean_pay_is_exact_for_any_number_of_amounts(spark):
+    """Made-up pay with 1 to 200 amounts per listing, against exact fractions."""
+    pick, pay = random.Random(2), [("level", n, Decimal(120_000 * n)) for n in range(1, 101)]
+    for group in range(40):
+        for _ in range(pick.choice([1, 2, 5, 80])):
+            total = Decimal(pick.randrange(10 ** pick.randint(1, 9))).scaleb(-pick.randint(0, 4))
+            pay.append((f"g{group}", pick.choice([1, 2, 3, pick.randint(1, 200)]), total))
+    listings = spark.createDataFrame(pay, "name string, salary_count int, salary_total decimal(26,4)")
+    means = defaultdict(list)
+    for name, count, total in pay:
+        means[name].append(Fraction(total) / count)
+    cents = {name: floor(sum(of) / len(of) * 100 + Fraction(1, 2)) for name, of in means.items()}
+    found = {row.name: row.avg_salary for row in M._mean_pay(listings, "name").collect()}
+    assert found == {name: Decimal(value).scaleb(-2) for name, value in cents.items()}
+    assert found["level"] == 120_000
+
+
 def test_repeated_lexicon_rows_repeat_mentions(spark):
     listings = spark.createDataFrame([("x", "Python python")], "id string, description_raw string")
     lexicon = spark.createDataFrame([("Python", "language"), ("Python", "language"), (None, "x")], "skill string, category string")

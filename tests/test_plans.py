@@ -12,6 +12,11 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _formatted(df) -> str:
+    """The plan with one block per operator, which names the columns that it reads."""
+    return df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -34,6 +39,17 @@ def test_no_python_and_no_pairwise_join(spark, small_dir, job):
     assert not any(node in plan for node in PAIR_NODES), plan
 
 
+def test_descriptions_stay_where_they_are_read(spark, small_dir):
+    unlimited = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (listing_jobs.match_skills, listing_jobs.skill_frequency, listing_jobs.skill_salary):
+            moved = [line for line in _formatted(job(spark, small_dir)).split("\n\n") if "Exchange" in line.split("\n")[0]]
+            assert moved and not any("description_raw" in block or "text#" in block for block in moved)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", unlimited)
+
+
 def test_page_parsing_is_the_python_step(spark, small_dir):
     assert "MapInPandas" in _plan(crawl_jobs.extract_listing_cards(spark, small_dir))
 
