@@ -10,6 +10,7 @@ per-partition top-k, then a merge of k rows per partition).
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -198,3 +199,47 @@ def weekly_skill_change(trends: DataFrame) -> DataFrame:
         previous.cast("bigint").alias("previous_count"),
         (F.col("listing_count") - previous).cast("bigint").alias("change"),
     )
+
+
+REPORT_FIELDS = {
+    "rank": "int",
+    "week_start": "date",
+    "name": "string",
+    "detail": "string",
+    "value": "decimal(20,2)",
+    "min_salary": "decimal(20,4)",
+    "max_salary": "decimal(20,4)",
+    "coverage_pct": "decimal(5,2)",
+}
+
+
+def dashboard(marts: dict[str, DataFrame], lo: dt.date | str, hi: dt.date | str) -> DataFrame:
+    """The five dashboard tabs for [lo, hi] as one table, from marts by name.
+
+    ``name`` and ``detail`` are the skill and its category, the listing category, or the two skills of
+    a pair; ``value`` is a count, for pay the mean. A tab without data has no rows.
+    """
+    hiring = category_totals(marts["mart_industry_hiring"], lo, hi)
+    tabs = {
+        "Skill Rankings": skill_rankings(marts["mart_skill_frequency"], lo, hi).selectExpr(
+            "rank", "skill AS name", "skill_category AS detail", "listing_count AS value"
+        ),
+        "Salary by Skill": salary_rankings(marts["mart_skill_salary"], lo, hi).selectExpr(
+            "*", "skill AS name", "skill_category AS detail", "avg_salary AS value"
+        ),
+        "Hiring by Category": ranked(hiring, [F.col("listing_count").desc(), F.col("category").asc()], None).selectExpr(
+            "rank", "category AS name", "listing_count AS value"
+        ),
+        "Week-over-Week Trends": trend_series(marts["mart_weekly_trends"], lo, hi).selectExpr(
+            "week_start", "skill AS name", "skill_category AS detail", "listing_count AS value"
+        ),
+        "Skill Co-occurrence": cooccurrence_report(marts["mart_skill_cooccurrence"]).selectExpr(
+            "rank", "skill_a AS name", "skill_b AS detail", "cooccurrence_count AS value"
+        ),
+    }
+
+    def shaped(tab: str, rows: DataFrame) -> DataFrame:
+        fields = [(F.col(c) if c in rows.columns else F.lit(None)).cast(t).alias(c) for c, t in REPORT_FIELDS.items()]
+        return rows.select(F.lit(tab).alias("tab"), *fields)
+
+    return reduce(DataFrame.unionByName, (shaped(tab, rows) for tab, rows in tabs.items()))

@@ -19,9 +19,10 @@ from hirelens.operators import merge as G
 from hirelens.operators import quality as Q
 from hirelens.operators.marts import MART_NAMES, listing_facts, marts
 from hirelens.operators.matching import mentions_from_tags
+from hirelens.operators.reports import dashboard
 from hirelens.operators.staging import stage_listings
 from hirelens.sources import tables as T
-from hirelens.sources.storage import run_folder
+from hirelens.sources.storage import lasting_folder, path_exists, run_folder
 
 REPORT_LO = dt.date(2024, 4, 1)
 REPORT_HI = dt.date(2024, 6, 30)
@@ -106,6 +107,29 @@ def query_built_marts(spark: SparkSession, folder: str, sql: str = TOP_SKILLS_SQ
     return spark.sql(sql, args={"lo": lo, "hi": hi})
 
 
+def stored_marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The five marts of a folder of tables, built once and read from storage from then on.
+
+    They are built afresh when the listings or the lexicon have changed since.
+    """
+    raw, lexicon = _inputs(spark, data_dir)
+    written = F.max("_metadata.file_modification_time").cast("string")
+    state = [str(tuple(table.agg(F.count("*"), written).first())) for table in (raw, lexicon)]
+    built = lasting_folder(spark, "stored_marts", "|".join([data_dir.rstrip("/"), *state]))
+    if not path_exists(spark, built):
+        folder = run_folder(spark, "marts")
+        build_marts_at(spark, raw, lexicon, folder)
+        # Noted last: a build that was cut short is never read.
+        spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.mode("overwrite").parquet(built)
+    folder = spark.read.parquet(built).first().folder
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in MART_NAMES}
+
+
+def dashboard_report(spark: SparkSession, data_dir: str, lo=REPORT_LO, hi=REPORT_HI) -> DataFrame:
+    """All five dashboard tabs for a date range, read from the stored marts."""
+    return dashboard(stored_marts(spark, data_dir), lo, hi)
+
+
 def ingest_cards(spark: SparkSession, stored_path: str, enriched: DataFrame, out: str) -> DataFrame:
     """Quarantine invalid enriched cards and merge the rest into a new snapshot of the stored table.
 

@@ -7,6 +7,7 @@ lost executor never overwrites a table that is being read.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -37,6 +38,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/hirelens/{job}/{uuid.uuid4().hex}"
 
 
+def lasting_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The folder of a job that goes on where its last call with the same ``source`` stopped."""
+    return f"{checkpoint_root(spark)}/hirelens/{job}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:24]}"
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -1,25 +1,18 @@
 """Incremental loads: arriving batch files or crawl fetches merged as they land.
 
-Both loads read their source with Structured Streaming and handle each
-micro-batch in ``foreachBatch``:
-
-* invalid rows go to ``quarantine/epoch=N``;
-* valid rows, reduced per id to register form (every field with the version
-  that wrote it), go to ``log/epoch=N`` (listing batches), or to
-  ``log_runs/run_id=R`` for crawl runs, where a run reprocessed from all of its
-  fetches replaces its earlier entry (dynamic partition overwrite).
-
-Each micro-batch is merged into the table on read (merge-on-read): it costs
-work in proportion to the batch, not to the stored table. Because merging registers is associative, commutative and
-idempotent, the current table is the stored table merged with every logged
-epoch, in any order: a late batch (older versions than batches already logged)
-lands exactly as if it had arrived in order, and a replayed epoch rewrites its
-own folder. Output of an unfinished attempt stays in the writer's temporary
-folder, which readers never see. Progress lives in the query's checkpoint; the
-stored table is never overwritten. ``compact`` folds the log into one snapshot.
-
-Exact distinct aggregates are not supported on streams, so marts are rebuilt
-in batch from the merged table rather than maintained in the stream.
+Both loads read their source with Structured Streaming and handle each micro-batch in
+``foreachBatch``. Progress lies in the query's checkpoint, so a later call with the same root
+takes only what arrived since.
+
+* Listing batches are merged into a :class:`~hirelens.streaming.listing_store.ListingStore`, which
+  can keep weekly skill demand current with them.
+* Crawl fetches are parsed into compact rows. Each micro-batch then decides the crawl runs it
+  touches over all of their fetches and logs their registers under ``log_runs/run_id=R``, where
+  a run's latest view replaces its earlier one; the stored table is merged with the log when
+  it is read.
+
+Merging is associative, commutative and idempotent, so late batches land as if they had arrived
+in order, and a batch that is tried again changes nothing.
 """
 
 from __future__ import annotations
@@ -33,7 +26,8 @@ from hirelens.operators import crawl as C
 from hirelens.operators import extract as X
 from hirelens.operators import merge as G
 from hirelens.sources import tables as T
-from hirelens.sources.storage import child_folders, run_folder
+from hirelens.sources.storage import child_folders, lasting_folder
+from hirelens.streaming.listing_store import ListingStore, StoredTrends
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -47,28 +41,11 @@ def stream_path(spark: SparkSession, path: str) -> str:
 
 
 class RegisterTable:
-    """A stored listings table plus a log of merged micro-batches.
-
-    Listing batches log one folder per epoch; crawl runs log one partition per
-    run, replaced whenever the run is processed again.
-    """
+    """A stored listings table plus a log of crawl runs, replaced whenever a run is processed again."""
 
     def __init__(self, spark: SparkSession, root: str, stored_path: str, order):
         self.spark, self.root, self.stored_path, self.order = spark, root, stored_path, order
 
-    def apply(self, epoch: int, updates: DataFrame, touched_at) -> None:
-        """Quarantine invalid rows and log the batch's registers; a replay rewrites the same folders."""
-        tagged = updates.withColumn("reason", G.rejection_reason(updates)).persist()
-        try:
-            tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
-                f"{self.root}/quarantine/epoch={epoch}"
-            )
-            valid = tagged.where(F.col("reason").isNull())
-            batch = G.merge_registers(G.versioned_updates(valid, touched_at, self.order))
-            batch.write.mode("overwrite").parquet(f"{self.root}/log/epoch={epoch}")
-        finally:
-            tagged.unpersist()
-
     def apply_by_run(self, updates: DataFrame, touched_at, runs: DataFrame) -> None:
         """Log registers per crawl run, replacing the entries of every run in ``runs``.
 
@@ -104,26 +81,19 @@ class RegisterTable:
     def _registers(self) -> DataFrame:
         stored = G.versioned_table(T.ensure_listings_table(self.spark, self.stored_path), self.order)
         logs = [stored]
-        if child_folders(self.spark, f"{self.root}/log"):
-            logs.append(self.spark.read.parquet(f"{self.root}/log").drop("epoch").select(*stored.columns))
         if child_folders(self.spark, f"{self.root}/log_runs"):
             runs = self.spark.read.parquet(f"{self.root}/log_runs").where(F.col("id").isNotNull())
             logs.append(runs.drop("run_id").select(*stored.columns))
         return G.merge_registers(*logs)
 
     def quarantined(self) -> DataFrame | None:
-        """Rejected rows with their reason (per-run entries reflect each run's latest view)."""
-        parts = []
-        if child_folders(self.spark, f"{self.root}/quarantine"):
-            parts.append(self.spark.read.parquet(f"{self.root}/quarantine").drop("epoch"))
-        if child_folders(self.spark, f"{self.root}/quarantine_runs"):
-            parts.append(self.spark.read.parquet(f"{self.root}/quarantine_runs").where(F.col("reason").isNotNull()))
-        if not parts:
+        """Rejected rows with their reason, as of each run's latest view."""
+        if not child_folders(self.spark, f"{self.root}/quarantine_runs"):
             return None
-        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
+        return self.spark.read.parquet(f"{self.root}/quarantine_runs").where(F.col("reason").isNotNull())
 
     def current(self) -> DataFrame:
-        """The merged table: the stored table with every logged epoch and run applied."""
+        """The merged table: the stored table with every logged run applied."""
         return G.registers_to_listings(self._registers())
 
     def compact(self, path: str) -> DataFrame:
@@ -133,37 +103,51 @@ class RegisterTable:
 
 
 def run_listing_updates_stream(
-    spark: SparkSession, source: str, stored_path: str, root: str, max_files_per_trigger: int = 1
-) -> DataFrame:
-    """Merge every batch file that landed in ``source`` since the last run; return the table.
-
-    ``scraped_at`` of an id becomes the latest arrival time of its valid rows.
-    Rerunning with the same ``root`` resumes from its checkpoint.
+    spark: SparkSession,
+    source: str,
+    stored_path: str,
+    root: str,
+    max_files_per_trigger: int = 1,
+    lexicon: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame | None]:
+    """Merge every batch file that landed in ``source`` since the last run into the stored table.
+
+    The table and, with a ``lexicon``, its weekly trends are stored after each micro-batch;
+    both are returned. ``scraped_at`` of an id becomes the latest arrival time of its valid
+    rows. ``stored_path`` is read by the first run only; later ones with the same ``root`` go on
+    from there.
     """
-    table = RegisterTable(spark, root, stored_path, G.BATCH_ORDER)
+    store = ListingStore(spark, root, stored_path)
+    trends = None if lexicon is None else StoredTrends(store, lexicon)
     stream = (
         spark.readStream.schema(T.LISTING_UPDATES_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(stream_path(spark, source))
     )
     query = (
-        stream.writeStream.foreachBatch(lambda batch, epoch: table.apply(epoch, batch, F.col("arrived_at")))
+        stream.writeStream.foreachBatch(lambda batch, epoch: store.apply(epoch, batch, F.col("arrived_at"), trends))
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return table.current()
+    return store.current(), trends and trends.current()
+
+
+def _stream_updates(spark: SparkSession, data_dir: str, job: str, lexicon: DataFrame | None = None):
+    updates, stored = (T.table_path(data_dir, name) for name in ("listing_updates", "raw_listings"))
+    return run_listing_updates_stream(spark, updates, stored, lasting_folder(spark, job, data_dir), lexicon=lexicon)
 
 
 def stream_listing_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incremental load of listing_updates into the stored listings table."""
-    return run_listing_updates_stream(
-        spark,
-        T.table_path(data_dir, "listing_updates"),
-        T.table_path(data_dir, "raw_listings"),
-        run_folder(spark, "listing_stream"),
-    )
+    """Incremental load of listing_updates into the stored listings; the next call resumes."""
+    return _stream_updates(spark, data_dir, "listing_stream")[0]
+
+
+def stream_weekly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly skill demand, kept current as listing batches arrive; the next call resumes."""
+    lexicon = T.load_lexicon(spark, T.table_path(data_dir, "skills"))
+    return _stream_updates(spark, data_dir, "trend_stream", lexicon)[1]
 
 
 def _merge_runs(table: RegisterTable, runs: DataFrame) -> None:
@@ -220,5 +204,5 @@ def stream_crawled_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         T.table_path(data_dir, "index_pages"),
         T.table_path(data_dir, "detail_pages"),
         T.table_path(data_dir, "raw_listings"),
-        run_folder(spark, "crawl_stream"),
+        lasting_folder(spark, "crawl_stream", data_dir),
     )

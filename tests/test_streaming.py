@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from hirelens.operators import merge as G
 from hirelens.sources.tables import LISTINGS_SCHEMA, LISTING_UPDATES_SCHEMA
 from hirelens.streaming.incremental import run_listing_updates_stream
@@ -24,17 +26,15 @@ def test_stream_equals_batch_after_restart_and_late_batch(spark, scratch):
     root = f"{scratch}/stream"
     spark.createDataFrame(b1, LISTING_UPDATES_SCHEMA).write.mode("append").parquet(landing)
     spark.createDataFrame(b3, LISTING_UPDATES_SCHEMA).write.mode("append").parquet(landing)
-    first = run_listing_updates_stream(spark, landing, stored_path, root)
+    first, _ = run_listing_updates_stream(spark, landing, stored_path, root)
     assert {r["id"] for r in first.collect()} == {"x", "y"}
     # The late batch (older ids than batch 3) lands after a restart.
     spark.createDataFrame(b2, LISTING_UPDATES_SCHEMA).write.mode("append").parquet(landing)
-    streamed = run_listing_updates_stream(spark, landing, stored_path, root)
-    again = run_listing_updates_stream(spark, landing, stored_path, root)
+    streamed, _ = run_listing_updates_stream(spark, landing, stored_path, root)
+    again, _ = run_listing_updates_stream(spark, landing, stored_path, root)
 
     updates = spark.createDataFrame(b1 + b2 + b3, LISTING_UPDATES_SCHEMA)
     valid, _ = G.reject_invalid(updates)
-    from pyspark.sql import functions as F
-
     batch = G.registers_to_listings(
         G.merge_registers(G.versioned_table(stored), G.versioned_updates(valid, F.col("arrived_at")))
     )
@@ -47,8 +47,6 @@ def test_stream_equals_batch_after_restart_and_late_batch(spark, scratch):
 
 
 def test_crawl_stream_with_runs_split_across_files_equals_batch_ingest(spark, small_dir, scratch):
-    from pyspark.sql import functions as F
-
     from hirelens.operators import crawl as C
     from hirelens.operators import extract as X
     from hirelens.plans.mart_jobs import ingest_cards, read_crawl_once
@@ -77,8 +75,6 @@ def test_crawl_stream_with_runs_split_across_files_equals_batch_ingest(spark, sm
 
 
 def test_crawl_stream_quarantine_reflects_latest_run_view(spark, scratch):
-    from pyspark.sql import functions as F
-
     from hirelens.sources.tables import LISTINGS_SCHEMA
     from hirelens.operators.merge import CARD_ORDER
     from hirelens.streaming.incremental import RegisterTable
@@ -95,3 +91,58 @@ def test_crawl_stream_quarantine_reflects_latest_run_view(spark, scratch):
     table.apply_by_run(whole, F.col("fetched_at"), runs)
     assert table.quarantined().count() == 0
     assert [r["title"] for r in table.current().collect()] == ["Title"]
+
+
+def _made_up_updates(pick, batches):
+    """Batches of made-up listings that change titles, dates and skills, with refused and repeated rows."""
+    for batch in range(batches):
+        for seq in range(pick.randint(1, 6)):
+            listing = pick.choice("abcdefgh")
+            date = pick.choice(["2024-04-01", "2024-04-09", None, "n/a"])
+            text = pick.choice(["Python and SQL", "python", "Go", "dbt, Go and SQL", "", None])
+            row = (batch, seq, A + dt.timedelta(hours=batch), pick.choice([listing, listing, listing, None]), "t", None, None, date, None, None, None, text)
+            yield from [row] * pick.choice([1, 1, 2])
+
+
+def test_stored_trends_equal_a_full_count_however_batches_arrive(spark, scratch):
+    import random
+
+    from hirelens.operators.marts import listing_facts, weekly_trends
+    from hirelens.operators.staging import stage_listings
+    from hirelens.streaming.listing_store import ListingStore, StoredTrends
+
+    pick = random.Random(4)
+    stored = [(i, "t", None, None, dt.date(2024, 4, 3), None, None, None, "SQL", A) for i in "abxy"]
+    spark.createDataFrame(stored, LISTINGS_SCHEMA).write.parquet(f"{scratch}/stored")
+    lexicon = spark.createDataFrame([("Python", "l"), ("SQL", None), ("Go", "l"), ("dbt", "t")], "skill string, category string")
+    rows = list(_made_up_updates(pick, 8))
+    valid, _ = G.reject_invalid(spark.createDataFrame(rows, LISTING_UPDATES_SCHEMA))
+    merged = G.upsert_listings(spark.createDataFrame(stored, LISTINGS_SCHEMA), valid, A)
+    expected = sorted(map(tuple, weekly_trends(listing_facts(stage_listings(merged), lexicon)).collect()), key=repr)
+    for name, parts in (("shuffled", 3), ("whole", 1)):
+        store = ListingStore(spark, f"{scratch}/{name}", f"{scratch}/stored", buckets=3)
+        trends = StoredTrends(store, lexicon)
+        pick.shuffle(rows)
+        for epoch in range(parts):
+            part = spark.createDataFrame(rows[epoch::parts], LISTING_UPDATES_SCHEMA)
+            store.apply(epoch, part, F.col("arrived_at"), trends)
+            if epoch == 1:  # tried again, as after a lost driver
+                store.apply(epoch, part, F.col("arrived_at"), trends)
+        assert sorted(map(tuple, trends.current().collect()), key=repr) == expected
+        found = store.current().drop("scraped_at")
+        assert sorted(map(tuple, found.collect()), key=repr) == sorted(map(tuple, merged.drop("scraped_at").collect()), key=repr)
+        # An edited lexicon is counted from the stored listings.
+        fewer = StoredTrends(store, lexicon.where("skill <> 'SQL'"))
+        assert sorted(map(tuple, fewer.current().collect()), key=repr) == [row for row in expected if row[1] != "SQL"]
+
+
+def test_trends_job_resumes(spark, scratch):
+    from hirelens.streaming.incremental import stream_weekly_trends
+
+    spark.createDataFrame([], LISTINGS_SCHEMA).write.parquet(f"{scratch}/raw_listings.parquet")
+    spark.createDataFrame([("Go", None)], "skill string, category string").write.parquet(f"{scratch}/skills.parquet")
+    for batch in (1, 2):
+        row = (batch, 1, A, f"id{batch}", "t", None, None, "2024-04-02", None, None, None, "Go")
+        spark.createDataFrame([row], LISTING_UPDATES_SCHEMA).write.mode("append").parquet(f"{scratch}/listing_updates.parquet")
+        for _ in range(2):
+            assert [tuple(r) for r in stream_weekly_trends(spark, scratch).collect()] == [(dt.date(2024, 4, 1), "Go", None, batch)]
