@@ -287,14 +287,18 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 def cut_passages(docs: DataFrame, found: DataFrame) -> DataFrame:
     """``docs`` with the ``spans`` of ``found`` cut out of their texts; every row stays."""
     columns = docs.columns
-    cuts = found.groupBy("doc_id", "text_hash").agg(F.first("spans").alias("cut_spans"))
-    marked = docs.withColumn("text_hash", F.xxhash64("text")).join(cuts, ["doc_id", "text_hash"], "left")
+    cuts = found.groupBy("doc_id", "text_hash").agg(F.first("spans").alias("spans")).alias("cuts")
+    same = F.expr("docs.doc_id = cuts.doc_id AND xxhash64(docs.text) = cuts.text_hash")
+    spans_name = "_".join(["spans", *columns])  # longer than any other name
+    marked = docs.alias("docs").join(cuts, same, "left").select(
+        *[F.col(f"docs.`{c}`") for c in columns], F.col("cuts.spans").alias(spans_name)
+    )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = columns.index("text")
         for batch in batches:
             texts = []
-            for text, spans in zip(batch.column("text"), batch.column("cut_spans").to_pylist()):
+            for text, spans in zip(batch.column("text"), batch.column(spans_name).to_pylist()):
                 text = text.as_py()
                 if spans:
                     data, ends = text.encode(), [0, *(end for _, end in spans)]
@@ -305,4 +309,4 @@ def cut_passages(docs: DataFrame, found: DataFrame) -> DataFrame:
             arrays[place] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(arrays, columns)
 
-    return marked.select(*columns, "cut_spans").mapInArrow(cut, docs.schema)
+    return marked.mapInArrow(cut, docs.schema)

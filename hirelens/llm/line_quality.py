@@ -101,18 +101,23 @@ def text_features(docs: DataFrame) -> DataFrame:
     return places.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long"))).drop("places")
 
 
+def _order() -> Column:
+    """Documents keep a line in order of their ids; those without one come last, and together."""
+    return F.coalesce("doc_id", F.lit((1 << 63) - 1))
+
+
 def boilerplate_lines(features: DataFrame) -> DataFrame:
-    """host, line and ``first_row``, the first row that has the line, per boilerplate line.
+    """host, line and ``first_id``, the smallest id of a document with it, per boilerplate line.
 
     Equal texts count as one document, so copies alone never make a line boilerplate. A null
     host is a host of its own.
     """
     texts = features.groupBy("host", "text_hash").agg(
-        F.min("row").alias("row"), F.first("line_hashes").alias("line_hashes")
+        F.min(_order()).alias("id"), F.first("line_hashes").alias("line_hashes")
     )
     per_host = texts.groupBy("host").agg(F.count("*").alias("texts"))
-    lines = texts.select("host", "row", F.explode(F.array_distinct("line_hashes")).alias("line"))
-    held = lines.groupBy("host", "line").agg(F.count("*").alias("held"), F.min("row").alias("first_row"))
+    lines = texts.select("host", "id", F.explode(F.array_distinct("line_hashes")).alias("line"))
+    held = lines.groupBy("host", "line").agg(F.count("*").alias("held"), F.min("id").alias("first_id"))
     return (
         held.filter(F.col("held") >= FEW_LINE_TEXTS)
         .join(per_host.withColumnRenamed("host", "of"), F.col("host").eqNullSafe(F.col("of")))
@@ -120,7 +125,7 @@ def boilerplate_lines(features: DataFrame) -> DataFrame:
             (F.col("held") >= MANY_LINE_TEXTS)
             | (F.col("held") * 100 > F.col("texts") * MAX_LINE_PERCENT)
         )
-        .select("host", "line", "first_row")
+        .select("host", "line", "first_id")
     )
 
 
@@ -129,21 +134,22 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     Returns ``row`` (a row number of its own), doc_id, text_hash, host, n_words, word_chars, n_symbols,
     n_dup_lines, n_repeat_words, base_failed, removed_lines (hashes of the lines to cut) and
-    kept. A null text has no words and fails. Repeated rows are judged one by one.
+    kept. A null text has no words and fails. A boilerplate line stays in the document with the
+    smallest id that has it; rows that repeat an id count as one document there.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "line_quality")
     text_features(docs).write.parquet(folder)
     features = spark.read.parquet(folder)
     lines = features.select(
-        "row", F.col("host").alias("of"), F.inline(F.arrays_zip("line_hashes", "line_chars"))
+        "row", _order().alias("id"), F.col("host").alias("of"), F.inline(F.arrays_zip("line_hashes", "line_chars"))
     )
     cut = (
         lines.join(
             boilerplate_lines(features),
             F.col("of").eqNullSafe(F.col("host")) & (F.col("line_hashes") == F.col("line")),
         )
-        .filter(F.col("row") != F.col("first_row"))
+        .filter("id <> first_id")
         .groupBy("row")
         .agg(F.sum("line_chars").alias("cut_chars"), F.collect_set("line").alias("removed_lines"))
     )
@@ -176,13 +182,9 @@ def keep_good_text(docs: DataFrame) -> DataFrame:
     verdicts = judge_quality(docs).filter("kept").groupBy("doc_id", "text_hash").agg(
         F.min_by("removed_lines", "row").alias("removed_lines")
     )
-    verdicts = verdicts.withColumnsRenamed({"doc_id": "judged_id", "text_hash": "judged_hash"})
-    kept = docs.join(
-        verdicts,
-        F.col("doc_id").eqNullSafe(F.col("judged_id")) & (F.xxhash64("text") == F.col("judged_hash")),
-    )
-    lines = F.filter(
-        F.split("text", "\n"), lambda line: ~F.array_contains("removed_lines", line_hash(line))
-    )
-    text = F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
-    return kept.withColumn("text", text).select(docs.columns)
+    rows, of = docs.alias("docs"), verdicts.alias("verdict")
+    same = F.expr("docs.doc_id <=> verdict.doc_id AND xxhash64(docs.text) = verdict.text_hash")
+    removed = F.col("verdict.removed_lines")
+    lines = F.filter(F.split("docs.text", "\n"), lambda line: ~F.array_contains(removed, line_hash(line)))
+    text = F.when(removed.isNull(), F.col("docs.text")).otherwise(F.array_join(lines, "\n")).alias("text")
+    return rows.join(of, same).select(*[text if c == "text" else F.col(f"docs.`{c}`") for c in docs.columns])

@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from hirelens.llm.line_quality import judge_quality
+from hirelens.llm.line_quality import judge_quality, keep_good_text
 from tests.llm.samples import SCHEMA, prose, rows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -65,5 +65,23 @@ def test_boilerplate_goes_from_small_and_from_very_large_hosts(spark):
     assert not found[50].kept and not found[51].kept and found[5].kept and found[1005].kept
 
 
+def test_the_smallest_id_keeps_a_line_whatever_the_order_of_rows(spark):
+    menu = "Home | Timetable of the harbour ferries | Tickets | Contact the ferry office"
+    made = [(i, f"{menu}\n{prose(i) if i else 'Entry'}", "en", "host", 0) for i in range(5)]
+    for order in (made, made[::-1]):
+        docs = spark.createDataFrame(order, SCHEMA).coalesce(1)
+        found = {row.doc_id: row for row in judge_quality(docs).collect()}
+        assert [i for i, row in found.items() if not row.removed_lines] == [0]
+
+
+def test_kept_rows_keep_columns_of_any_name(spark):
+    made = [(i, prose(i), "a", "host", 7) for i in range(3)]
+    names = {"lang": "removed_lines", "n_chars": "text_hash"}
+    docs = spark.createDataFrame(made, SCHEMA).withColumnsRenamed(names).withColumn("judged_id", F.lit(1))
+    kept = keep_good_text(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, docs.collect()))
+
+
 def test_empty_table(spark):
     assert judge_quality(spark.createDataFrame([], SCHEMA)).count() == 0

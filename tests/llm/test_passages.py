@@ -120,3 +120,13 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert repeated_passages(docs).count() == 0
     assert find_leaks(docs, docs.selectExpr("doc_id AS item_id", "text")).count() == 0
+
+
+def test_cut_rows_keep_columns_of_any_name(spark):
+    passage = prose(70, 80)
+    made = [(i, f"{prose(71 + i)} {passage} {prose(81 + i)}", "a", "b", 7) for i in range(2)]
+    docs = spark.createDataFrame(made, SCHEMA).withColumnsRenamed({"lang": "spans", "source": "text_hash", "n_chars": "cut_spans"})
+    cut = cut_passages(docs, repeated_passages(docs))
+    rows = {row.doc_id: row for row in cut.collect()}
+    assert cut.columns == docs.columns and tuple(rows[0]) == made[0]
+    assert passage not in rows[1].text and tuple(rows[1])[2:] == ("a", "b", 7)
