@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -34,7 +35,7 @@ from hirelens.llm.batches import text_slices, tokenizer_file
 from hirelens.sources.storage import run_folder
 
 # Text behind one run, and compressed pairs that one task merges.
-RUN_BYTES = 16 << 20
+RUN_BYTES = 6 << 20
 MERGE_BYTES = 32 << 20
 
 DOC_FIELDS = "doc_id: long, n_a: long, n_b: long, n_groups: long, n_links: long, groups_sha256: string"
@@ -60,7 +61,7 @@ def _byte_alphabet() -> dict[str, int]:
 class Aligner:
     """Aligns stretches of text between two tokenizers, and remembers those it has met."""
 
-    def __init__(self, definition: str, model: bytes, limit: int = 400_000):
+    def __init__(self, definition: str, model: bytes, limit: int = 300_000):
         self.first = Tokenizer.from_str(definition)
         self.first.encode_special_tokens = True
         self.second = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -78,8 +79,9 @@ class Aligner:
     def _forget(self) -> None:
         self.number: dict[str, int] = {}
         self.groups: list[bytes] = []
-        self.sizes: list[tuple[int, int, int, int, bool]] = []
-        self.links: list[list[int]] = []  # pair, occurrences, pair, occurrences, ...
+        # Per stretch: tokens of both, groups, links, whether it is sound, where its links end.
+        self.sizes = array("q")
+        self.links = array("q")  # pair, occurrences, pair, occurrences, ...
 
     def _learn(self, stretches: list[str]) -> None:
         firsts = self.first.encode_batch(stretches, add_special_tokens=False)
@@ -90,27 +92,35 @@ class Aligner:
             a_bytes, b_bytes = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
             whole = stretch.encode()
             sound = b"".join(a_bytes) == whole == b"".join(b_bytes)
-            self.number[stretch] = len(self.sizes)
+            self.number[stretch] = len(self.groups)
             self._align(a, b, list(accumulate(map(len, a_bytes))), list(accumulate(map(len, b_bytes))), sound)
 
     def _align(self, a: list[int], b: list[int], a_ends: list[int], b_ends: list[int], sound: bool) -> None:
-        groups, links, at_a, at_b, n_links = [], [], 0, 0, 0
-        place = {end: n for n, end in enumerate(b_ends, 1)}
+        groups, links, at_a, at_b, n_links, width = [], self.links, 0, 0, 0, self.width
+        place = dict(zip(b_ends, range(1, len(b) + 1))) if sound else {}
         for to_a, end in enumerate(a_ends, 1):
             to_b = place.get(end)
-            if to_b is None or not sound:
+            if to_b is None:
                 continue
-            one, other = a[at_a:to_a], b[at_b:to_b]
-            groups.append(f"{','.join(map(str, one))}|{','.join(map(str, other))}")
-            n_links += len(one) * len(other)
-            others = Counter(other).items()
-            for i, times in Counter(one).items():
-                for j, more in others:
-                    links += (i * self.width + j, times * more)
+            if to_a == at_a + 1 and to_b == at_b + 1:
+                groups.append(f"{a[at_a]}|{b[at_b]}")
+                links.append(a[at_a] * width + b[at_b])
+                links.append(1)
+                n_links += 1
+            else:
+                one, other = a[at_a:to_a], b[at_b:to_b]
+                groups.append(f"{','.join(map(str, one))}|{','.join(map(str, other))}")
+                n_links += len(one) * len(other)
+                # Long groups repeat few ids many times.
+                many = len(one) * len(other) > 100
+                others = Counter(other).items() if many else [(j, 1) for j in other]
+                for i, times in Counter(one).items() if many else [(i, 1) for i in one]:
+                    for j, more in others:
+                        links.append(i * width + j)
+                        links.append(times * more)
             at_a, at_b = to_a, to_b
         self.groups.append(";".join(groups).encode())
-        self.sizes.append((len(a), len(b), len(groups), n_links, sound))
-        self.links.append(links)
+        self.sizes.extend((len(a), len(b), len(groups), n_links, sound, len(links) // 2))
 
     def align(self, texts: list[str]) -> tuple[np.ndarray, list[str], tuple[np.ndarray, ...]]:
         """Sizes per text, digests of the groups, and links as (text, pair, occurrences)."""
@@ -125,7 +135,7 @@ class Aligner:
         lengths = np.array(list(map(len, numbers)), np.int64)
         flat = np.fromiter((n for one in numbers for n in one), np.int64, int(lengths.sum()))
         of_text = np.repeat(np.arange(len(texts)), lengths)
-        table = np.array(self.sizes, np.int64).reshape(-1, 5)
+        table = np.frombuffer(self.sizes, np.int64).reshape(-1, 6)
         sound = (lengths > 0) & (np.bincount(of_text[table[flat, 4] == 0], minlength=len(texts)) == 0)
         sums = np.append(np.zeros((1, 4), np.int64), np.cumsum(table[flat, :4], axis=0), axis=0)
         ends = np.cumsum(lengths)
@@ -137,11 +147,9 @@ class Aligner:
         # A stretch that a text repeats is expanded once, with its number of copies.
         used, copies = np.unique((of_text * len(table) + flat)[sound[of_text]], return_counts=True)
         of_text, stretch = np.divmod(used, max(len(table), 1))
-        needed, where = np.unique(stretch, return_inverse=True)
-        held = [self.links[n] for n in needed.tolist()]
-        width = np.array([len(links) // 2 for links in held], np.int64)
-        pairs = np.array([x for links in held for x in links], np.int64).reshape(-1, 2)
-        begin, size = (np.cumsum(width) - width)[where], width[where]
+        pairs = np.frombuffer(self.links, np.int64).reshape(-1, 2)
+        begin = np.where(stretch > 0, table[stretch - 1, 5], 0)
+        size = table[stretch, 5] - begin
         place = np.arange(size.sum()) + np.repeat(begin - (np.cumsum(size) - size), size)
         return sizes, digests, (np.repeat(of_text, size), pairs[place, 0], pairs[place, 1] * np.repeat(copies, size))
 
