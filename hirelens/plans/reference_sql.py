@@ -86,7 +86,7 @@ listing_pay AS (
 ),
 coverage AS (
     SELECT count(*) AS total_listings,
-           (SELECT count(*) FROM listing_pay) AS listings_with_salary
+           count(*) FILTER (WHERE regexp_matches(salary_raw, '[0-9]')) AS listings_with_salary
     FROM staged
 )"""
 
