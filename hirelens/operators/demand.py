@@ -20,7 +20,7 @@ from hirelens.operators.staging import filter_date_range
 from hirelens.sources.storage import checkpoint_root
 
 
-def _asked_for(skills: Column) -> Column:
+def asked_for(skills: Column) -> Column:
     """The distinct skills of a listing in lower case, sorted."""
     return F.array_sort(F.array_distinct(F.transform(skills, lambda m: F.lower(m["skill"]))))
 
@@ -33,7 +33,7 @@ def companions(facts: DataFrame, listings: Column, min_common: int = 2) -> DataF
     go to the first companion in binary order. One row per skill mentioned, with nulls where
     it has no such pair.
     """
-    sets = facts.select(_asked_for(F.col("skills")).alias("s"))
+    sets = facts.select(asked_for(F.col("skills")).alias("s"))
     counts = explode_rows(sets, "s", "skill").groupBy("skill").agg(F.count("*").alias("n"))
     firsts = sets.select("s", F.posexplode_outer("s").alias("i", "a")).where("a IS NOT NULL")
     later = F.expr("slice(s, i + 2, greatest(size(s) - i - 1, 0))")
@@ -94,7 +94,7 @@ def next_skills(facts: DataFrame, known: list[str]) -> DataFrame:
     Every skill that is not known and asked for somewhere has a row.
     """
     known_too = F.array(*[F.lower(F.lit(skill)) for skill in known]).cast("array<string>")
-    missing = facts.select(F.array_except(_asked_for(F.col("skills")), known_too).alias("missing"))
+    missing = facts.select(F.array_except(asked_for(F.col("skills")), known_too).alias("missing"))
     each = explode_rows(missing, "missing", "skill", F.size("missing").alias("lacking"))
     counts = each.groupBy("skill").agg(
         F.count_if(F.col("lacking") == 1).alias("opened_listings"), F.count("*").alias("asking_listings")

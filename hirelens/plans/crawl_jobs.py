@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hirelens.functions.text import listing_key, salary_line
 from hirelens.operators import crawl as C
 from hirelens.operators import extract as X
+from hirelens.operators import history as H
 from hirelens.sources import tables as T
 from hirelens.sources.frontier import page_frontier as _page_frontier
 from hirelens.sources.storage import run_folder
@@ -99,6 +100,13 @@ def card_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.card_load_counts(_chosen_index_pages(spark, data_dir))
 
 
+def listing_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each ad stayed on the board over all crawl runs, and whether it is still there."""
+    pages = read_once(X.listed_ids(X.read_index_pages(_index(spark, data_dir))))
+    chosen = C.pick_page_attempt(C.flags_of_read_pages(index_read=pages))
+    return H.listing_lifetimes(pages.join(chosen, "fetch_id", "left_semi"))
+
+
 def crawl_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetches, blocked fetches and unrecovered pages per crawl run."""
     flags, chosen = _chosen(spark, data_dir)

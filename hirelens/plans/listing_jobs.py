@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from hirelens.operators import marts as M
 from hirelens.operators import reports as R
+from hirelens.operators.history import job_openings as _job_openings
 from hirelens.operators.matching import match_skills as _match_skills
+from hirelens.operators.normalize import normalize_listings as _normalize
 from hirelens.operators.staging import listings_in_date_range as _in_range
 from hirelens.operators.staging import stage_listings as _stage
 from hirelens.sources.tables import load_lexicon as _load_lexicon
@@ -67,6 +69,16 @@ def listings_in_date_range(spark: SparkSession, data_dir: str, lo=REPORT_LO, hi=
     return _in_range(_staged(spark, data_dir), lo, hi)
 
 
+def job_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs counted once, however often they are advertised under new ids."""
+    return _job_openings(_staged(spark, data_dir))
+
+
+def normalize_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each staged listing's yearly pay range, currency, seniority and regions, read from its texts."""
+    return _normalize(_staged(spark, data_dir))
+
+
 def match_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mentions of lexicon terms in staged descriptions, whole words only."""
     return _match_skills(_staged(spark, data_dir), _lexicon(spark, data_dir))

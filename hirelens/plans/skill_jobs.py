@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from hirelens.operators import demand as D
 from hirelens.operators.marts import listing_facts
+from hirelens.operators.pay_model import skill_pay_premium as _skill_pay_premium
 from hirelens.operators.staging import stage_listings
+from hirelens.operators.suggest import suggest_skills as _suggest_skills
 from hirelens.sources.tables import load_lexicon, scan_listings, table_path
 
 KNOWN_SKILLS = ["Python", "SQL", "Kubernetes"]
@@ -49,3 +51,14 @@ def lexicon_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which lexicon rows can't match, match nothing, repeat or clash."""
     _, lexicon, facts = _tables(spark, data_dir)
     return D.lexicon_audit(facts, lexicon)
+
+
+def skill_pay_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The factor by which each skill changes pay, with the other skills of a listing held equal."""
+    return _skill_pay_premium(_tables(spark, data_dir)[2])
+
+
+def suggest_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms that listings use like skills but the lexicon lacks."""
+    described, lexicon, _ = _tables(spark, data_dir)
+    return _suggest_skills(described, lexicon)
