@@ -254,6 +254,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             "first.end first_end",
         )
     )
+    # Read back, it no longer ties the join to the grouping's partitions, so Spark can split a hot chunk.
+    shared.write.parquet(f"{folder}/shared")
+    shared = spark.read.parquet(f"{folder}/shared")
     repeated = chunks.join(shared, "digest").filter("first_id < doc_id").groupBy(own).agg(
         F.collect_list(F.struct("start", "end", *first, "first_start", "first_end")).alias("chunks")
     )
