@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.text import LINE_BREAK, SPACE_CLASS, WORD_CHAR
 from hirelens.operators.matching import explode_rows
+from hirelens.sources.storage import run_folder
 
 # Punctuation that does not belong to a word when it stands at either end.
-OUTER = r"""[,.;:!?()\[\]"']"""
+OUTER = """,.;:!?()[]"'"""
 
 # Every run of one to three words of each line, with the words around it ('' at a line's ends).
 PHRASES = """flatten(transform(lines, words -> flatten(transform(sequence(1, size(words)), i ->
@@ -20,7 +21,7 @@ PHRASES = """flatten(transform(lines, words -> flatten(transform(sequence(1, siz
 
 
 def _words(line: Column) -> Column:
-    trimmed = F.transform(F.split(line, f"{SPACE_CLASS}+"), lambda w: F.regexp_replace(w, f"^{OUTER}+|{OUTER}+$", ""))
+    trimmed = F.transform(F.split(line, f"{SPACE_CLASS}+"), lambda w: F.btrim(w, F.lit(OUTER)))
     return F.filter(trimmed, lambda w: w.rlike(WORD_CHAR))
 
 
@@ -29,6 +30,11 @@ def _lines(text: Column) -> Column:
     return F.filter(F.transform(F.split(F.lower(text), LINE_BREAK), _words), lambda words: F.size(words) > 0)
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def suggest_skills(staged: DataFrame, lexicon: DataFrame, min_listings: int = 2) -> DataFrame:
     """Phrases of one to three words that mostly stand where skills stand.
 
@@ -37,21 +43,22 @@ def suggest_skills(staged: DataFrame, lexicon: DataFrame, min_listings: int = 2)
     in such a frame; it must reach ``min_listings`` and be more than half of ``listing_count``,
     the listings that have the phrase at all.
 
-    Phrases are found anew where listings are read, in each of three passes. Only counts of
-    frames, and phrases in skill frames, are shuffled, if the lexicon is small enough for
-    Spark to broadcast it.
+    Phrases are found anew where listings are read, in each of three passes. All phrases of a
+    corpus are many times its size, so they only ever stand on the left of outer and semi joins,
+    which Spark never broadcasts. Skill frames and candidate phrases are written out in between:
+    Spark then knows how few they are, and no other phrase is shuffled.
     """
     known = lexicon.select(F.array_join(F.flatten(_lines(F.col("skill"))), " ").alias("phrase"))
     known = known.where("phrase != ''").distinct().withColumn("known", F.lit(True))
     listings = staged.select("id", _lines(F.col("description_raw")).alias("lines")).select("id", F.expr(PHRASES).alias("phrases"))
-    found = explode_rows(listings, F.array_distinct("phrases"), "p", "id").select("id", "p.*")
-    repeated = explode_rows(listings, "phrases", "p").select("p.*")
-    frames = repeated.join(known, "phrase", "left").groupBy("before", "after").agg(
+    found = explode_rows(listings, "phrases", "p", "id").select("id", "p.*")
+    frames = found.join(known, "phrase", "left").groupBy("before", "after").agg(
         F.count("known").alias("skills"), F.count("*").alias("phrases")
     )
-    skill_frames = frames.where("2 * skills > phrases").select("before", "after")
+    folder = run_folder(staged.sparkSession, "suggestions")
+    skill_frames = _stored(frames.where("2 * skills > phrases").select("before", "after"), f"{folder}/frames")
     skill_like = (
-        found.join(skill_frames, ["before", "after"])
+        found.join(skill_frames, ["before", "after"], "left_semi")
         .join(known, "phrase", "left_anti")
         .select("phrase", "id")
         .distinct()
@@ -59,6 +66,7 @@ def suggest_skills(staged: DataFrame, lexicon: DataFrame, min_listings: int = 2)
         .agg(F.count("*").alias("skill_like_count"))
         .where(F.col("skill_like_count") >= min_listings)
     )
+    skill_like = _stored(skill_like, f"{folder}/skill_like")
     held = explode_rows(listings, F.expr("array_distinct(phrases.phrase)"), "phrase")
     counts = held.join(skill_like, "phrase", "left_semi").groupBy("phrase").agg(F.count("*").alias("listing_count"))
     return counts.join(skill_like, "phrase").where("2 * skill_like_count > listing_count").select(

@@ -1,5 +1,6 @@
 """Suggested skills, pay premiums and normalised fields on made-up listings."""
 
+import itertools
 import math
 import random
 import re
@@ -49,6 +50,27 @@ def test_suggestions_match_brute_force(spark):
     assert "zig" in {p for p, *_ in expected}
 
 
+def test_phrases_are_never_broadcast(spark, monkeypatch):
+    from hirelens.operators import suggest
+
+    plans = []
+
+    def keep_plan(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString().split("\n"))
+
+    stored = getattr(suggest, "_stored", None)
+    monkeypatch.setattr(suggest, "_stored", lambda rows, path: keep_plan(rows) or stored(rows, path), raising=False)
+    staged = spark.createDataFrame([(1, "Zig and Go"), (2, "Zig, Go")], "id int, description_raw string")
+    keep_plan(suggest_skills(staged, spark.createDataFrame([("Go",)], "skill string")))
+    depths = [[(len(line) - len(line.lstrip(" :+-")), line) for line in plan] for plan in plans]
+    for plan in depths:
+        for n, (depth, line) in enumerate(plan):
+            if "BroadcastExchange" in line:
+                below = itertools.takewhile(lambda other: other[0] > depth, plan[n + 1 :])
+                assert not any("Generate" in inner for _, inner in below), "\n".join(inner for _, inner in plan)
+    assert any("BroadcastExchange" in line for plan in depths for _, line in plan)
+
+
 FACTS = "skills array<struct<skill:string,skill_category:string>>, salary_values array<decimal(20,4)>"
 
 
