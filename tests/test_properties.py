@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -51,6 +51,7 @@ TERMS = ["python", "SQL", "sql", "Kiss", "is", "C#", ".NET", "A/B testing", "ski
 
 @settings(max_examples=5, deadline=None)
 @given(texts=st.lists(st.text(alphabet=ALPHABET, max_size=40), min_size=1, max_size=30))
+@example(texts=["9#", "9 #", "##"])
 def test_tagging_finds_what_each_pattern_finds(spark, texts):
     from hirelens.functions.text import pattern_around_term
     from hirelens.operators.matching import tag_listings
