@@ -26,9 +26,12 @@ from hirelens.operators import crawl as C
 from hirelens.operators import extract as X
 from hirelens.operators import merge as G
 from hirelens.sources import tables as T
-from hirelens.sources.storage import child_folders, lasting_folder
+from hirelens.sources.storage import child_folders, lasting_folder, stored_bytes
 from hirelens.streaming.listing_store import ListingStore, StoredTrends
 
+# Into how many micro-batches a backlog is cut, about, however many files it has.
+BACKLOG_PARTS = 4
+
 
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path a file stream can watch: a folder as is, a single stored file as a one-file glob."""
@@ -107,11 +110,14 @@ def run_listing_updates_stream(
     source: str,
     stored_path: str,
     root: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     lexicon: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame | None]:
     """Merge every batch file that landed in ``source`` since the last run into the stored table.
 
+    A micro-batch can touch every bucket, and then rewrites the whole table. So unless
+    ``max_files_per_trigger`` is given, each takes files up to a fixed share of the bytes in
+    ``source`` and the table: what a run writes then grows with these, not with their product.
     The table and, with a ``lexicon``, its weekly trends are stored after each micro-batch;
     both are returned. ``scraped_at`` of an id becomes the latest arrival time of its valid
     rows. ``stored_path`` is read by the first run only; later ones with the same ``root`` go on
@@ -119,11 +125,12 @@ def run_listing_updates_stream(
     """
     store = ListingStore(spark, root, stored_path)
     trends = None if lexicon is None else StoredTrends(store, lexicon)
-    stream = (
-        spark.readStream.schema(T.LISTING_UPDATES_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(stream_path(spark, source))
-    )
+    if max_files_per_trigger is None:
+        size = stored_bytes(spark, source) + stored_bytes(spark, f"{root}/listings")
+        limit = {"maxBytesPerTrigger": max(1, size // BACKLOG_PARTS)}
+    else:
+        limit = {"maxFilesPerTrigger": max_files_per_trigger}
+    stream = spark.readStream.schema(T.LISTING_UPDATES_SCHEMA).options(**limit).parquet(stream_path(spark, source))
     query = (
         stream.writeStream.foreachBatch(lambda batch, epoch: store.apply(epoch, batch, F.col("arrived_at"), trends))
         .option("checkpointLocation", f"{root}/checkpoint")

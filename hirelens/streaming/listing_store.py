@@ -37,12 +37,15 @@ class ListingStore:
         self.schema = rows.add("bucket", IntegerType()).add("slot", IntegerType())
         if not path_exists(spark, f"{root}/heads"):
             registers = G.versioned_table(ensure_listings_table(spark, stored_path))
-            self._write(registers, [0] * buckets, buckets)
+            self._write(self._placed(registers, buckets), [0] * buckets)
             self._commit(FIRST, [0] * buckets)
 
-    def _write(self, registers: DataFrame, slots: list[int], buckets: int) -> None:
-        bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
-        placed = registers.withColumn("bucket", bucket).repartition("bucket")
+    @staticmethod
+    def _placed(registers: DataFrame, buckets: int) -> DataFrame:
+        """Rows with their bucket, each bucket in one task."""
+        return registers.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")).repartition("bucket")
+
+    def _write(self, placed: DataFrame, slots: list[int]) -> None:
         placed.withColumn("slot", F.get(F.lit(slots), F.col("bucket"))).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("bucket", "slot").parquet(f"{self.root}/listings")
@@ -75,7 +78,9 @@ class ListingStore:
                 after = [1 - slot if bucket in touched else slot for bucket, slot in enumerate(slots)]
                 before = self._registers(slots).where(F.col("bucket").isin(touched)).drop("bucket", "slot")
                 if touched:
-                    self._write(G.merge_registers(before, batch), after, len(slots))
+                    # Merged where the buckets are written, so the table is shuffled once.
+                    placed = self._placed(before.unionByName(batch), len(slots))
+                    self._write(G.merge_registers(placed, keys=("bucket", "id")), after)
                 if trends is not None:
                     ids = batch.select("id")
                     old, new = (self._registers(s).join(ids, "id", "left_semi") for s in (slots, after))

@@ -46,6 +46,19 @@ def test_stream_equals_batch_after_restart_and_late_batch(spark, scratch):
     assert x["scraped_at"] == A + dt.timedelta(days=5)
 
 
+def test_a_backlog_of_many_files_is_merged_in_a_few_batches(spark, scratch):
+    from hirelens.sources.storage import child_folders
+
+    stored = spark.createDataFrame([("x", "Old", None, None, None, None, None, None, None, A)], LISTINGS_SCHEMA)
+    stored.write.parquet(f"{scratch}/stored")
+    rows = [row for n in range(16) for row in _rows(n, A + dt.timedelta(hours=n), ("x", f"New {n}", None, None), (f"y{n}", "Y", None, None))]
+    updates = spark.createDataFrame(rows, LISTING_UPDATES_SCHEMA)
+    updates.repartitionByRange(16, "batch_id").write.parquet(f"{scratch}/landing")
+    found, _ = run_listing_updates_stream(spark, f"{scratch}/landing", f"{scratch}/stored", f"{scratch}/s")
+    assert {r.id: r.title for r in found.collect()} == {"x": "New 15"} | {f"y{n}": "Y" for n in range(16)}
+    assert 2 <= len(child_folders(spark, f"{scratch}/s/quarantine")) <= 6
+
+
 def test_crawl_stream_with_runs_split_across_files_equals_batch_ingest(spark, small_dir, scratch):
     from hirelens.operators import crawl as C
     from hirelens.operators import extract as X
