@@ -35,3 +35,10 @@ def test_matches_brute_force(spark):
     found = remove_repeats(spark.createDataFrame(made, SCHEMA)).collect()
     assert sorted(map(tuple, found), key=repr) == expected(made)
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_an_id_with_several_texts_counts_with_all_of_them(spark):
+    one, other, long = prose(72, 30), prose(73, 30), prose(74, 4000)
+    made = [(1, one), (1, other), (2, other[7:] + one), (2, long), (3, "x" + long[5:]), (3, one), (3, one), (None, one)]
+    found = remove_repeats(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found), key=repr) == expected(made)
