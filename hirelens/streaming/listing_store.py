@@ -71,23 +71,22 @@ class ListingStore:
         tagged = updates.withColumn("reason", G.rejection_reason(updates)).persist()
         try:
             tagged.where("reason IS NOT NULL").write.mode("overwrite").parquet(f"{self.root}/quarantine/epoch={epoch}")
-            batch = G.merge_registers(G.versioned_updates(tagged.where("reason IS NULL"), touched_at)).persist()
-            try:
-                hit = F.pmod(F.xxhash64("id"), F.lit(len(slots))).cast("int")
-                touched = {row[0] for row in batch.select(hit).distinct().collect()}  # no more than buckets
-                after = [1 - slot if bucket in touched else slot for bucket, slot in enumerate(slots)]
+            valid = tagged.where("reason IS NULL")
+            hit = F.pmod(F.xxhash64("id"), F.lit(len(slots))).cast("int")
+            touched = {row[0] for row in valid.select(hit).distinct().collect()}  # no more than buckets
+            after = [1 - slot if bucket in touched else slot for bucket, slot in enumerate(slots)]
+            if touched:
                 before = self._registers(slots).where(F.col("bucket").isin(touched)).drop("bucket", "slot")
-                if touched:
-                    # Merged where the buckets are written, so the table is shuffled once.
-                    placed = self._placed(before.unionByName(batch), len(slots))
-                    self._write(G.merge_registers(placed, keys=("bucket", "id")), after)
-                if trends is not None:
-                    ids = batch.select("id")
-                    old, new = (self._registers(s).join(ids, "id", "left_semi") for s in (slots, after))
-                    trends.replace(epoch, last, *map(G.registers_to_listings, (old, new)))
-                self._commit(epoch, after)
-            finally:
-                batch.unpersist()
+                # One row per id, so that no bucket gets all the rows of an id that is updated often.
+                batch = G.merge_registers(G.versioned_updates(valid, touched_at))
+                # Merged where the buckets are written, so the table is shuffled once.
+                placed = self._placed(before.unionByName(batch), len(slots))
+                self._write(G.merge_registers(placed, keys=("bucket", "id")), after)
+            if trends is not None:
+                ids = valid.select("id").distinct()
+                old, new = (self._registers(s).join(ids, "id", "left_semi") for s in (slots, after))
+                trends.replace(epoch, last, *map(G.registers_to_listings, (old, new)))
+            self._commit(epoch, after)
         finally:
             tagged.unpersist()
 

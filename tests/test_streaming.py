@@ -59,6 +59,30 @@ def test_a_backlog_of_many_files_is_merged_in_a_few_batches(spark, scratch):
     assert 2 <= len(child_folders(spark, f"{scratch}/s/quarantine")) <= 6
 
 
+def test_a_small_batch_is_merged_in_few_tasks(spark, scratch):
+    from hirelens.streaming.listing_store import ListingStore
+
+    stored = spark.createDataFrame([("x", "Old", None, None, None, None, None, None, None, A)], LISTINGS_SCHEMA)
+    stored.write.parquet(f"{scratch}/stored")
+    updates = spark.createDataFrame(_rows(1, A, ("x", "New", None, None), ("y", "Y", None, None)), LISTING_UPDATES_SCHEMA)
+    updates.coalesce(1).write.parquet(f"{scratch}/landing")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        store = ListingStore(spark, f"{scratch}/s", f"{scratch}/stored")
+        stream = spark.readStream.schema(LISTING_UPDATES_SCHEMA).parquet(f"{scratch}/landing").writeStream
+        query = stream.foreachBatch(lambda batch, epoch: store.apply(epoch, batch, F.col("arrived_at"))).trigger(availableNow=True)
+        query = query.option("checkpointLocation", f"{scratch}/checkpoint").start()
+        query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(str(query.runId))]
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert {r.id: r.title for r in store.current().collect()} == {"x": "New", "y": "Y"}
+    assert jobs and max(stage.numTasks for stage in stages if stage) < 50
+
+
 def test_crawl_stream_with_runs_split_across_files_equals_batch_ingest(spark, small_dir, scratch):
     from hirelens.operators import crawl as C
     from hirelens.operators import extract as X
