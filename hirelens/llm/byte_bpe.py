@@ -12,7 +12,7 @@ import base64
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,8 @@ SPLIT_PATTERN = (
 )
 # A space before anything but white space always begins a piece.
 SURE_BREAK = re.compile(r" (?=\S)")
+# Length of the beginnings of pieces whose tables are kept.
+SHARED_BYTES = 7
 
 DECODED_SCHEMA = "doc_id long, ids array<int>, decoded binary"
 
@@ -127,6 +129,13 @@ class PrefixTable:
         self.piece += more
         self._extend(len(self.piece))
 
+    def grown(self, more: bytes) -> PrefixTable:
+        """A table of this piece with ``more`` bytes at its end; this one stays as it is."""
+        table = PrefixTable(self.ranks)
+        table.piece, table.last = self.piece, self.last.copy()
+        table.append(more)
+        return table
+
     def replace(self, start: int, stop: int, new: bytes) -> None:
         """Put ``new`` in place of ``piece[start:stop]`` and mend the table behind it.
 
@@ -160,6 +169,8 @@ class ByteEncoder:
     def __init__(self, content: bytes):
         self.ranks = Ranks(content)
         self.pieces = regex.compile(SPLIT_PATTERN)
+        # Many pieces begin alike, and the table of a beginning holds for all of them.
+        self.by_beginning = BoundedCache(partial(PrefixTable, self.ranks), limit=50_000)
         self.by_piece = BoundedCache(self._encode_piece, limit=250_000)
         self.by_chunk = BoundedCache(self._encode_chunk, limit=500_000)
 
@@ -167,9 +178,12 @@ class ByteEncoder:
         ids = self.ranks.ids
         if piece in ids:  # a piece that is a token needs no merging
             return array("i", [ids[piece]]).tobytes()
-        return array("i", [ids[t] for t in PrefixTable(self.ranks, piece).tokens()]).tobytes()
+        table = self.by_beginning[piece[:SHARED_BYTES]].grown(piece[SHARED_BYTES:])
+        return array("i", [ids[t] for t in table.tokens()]).tobytes()
 
     def _encode_chunk(self, chunk: str) -> bytes:
+        if chunk[:1] == " " and chunk[1:].isalpha() and max(chunk) < "\u0250":
+            return self.by_piece[chunk.encode()]  # a plain Latin word is one piece
         return b"".join([self.by_piece[p.encode()] for p in self.pieces.findall(chunk)])
 
     def encode(self, text: str) -> bytes:

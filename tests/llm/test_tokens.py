@@ -128,3 +128,13 @@ def test_empty_tables(spark, scratch):
     assert token_counts.count_tokens(docs).count() == 0
     assert byte_bpe.encoding_digests(docs).count() == 0
     assert token_files.read_token_files(spark, f"{scratch}/tokens").count() == 0
+
+
+def test_pieces_with_one_beginning_share_its_table():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        encoder = byte_bpe.ByteEncoder(file.read())
+    pieces = [b" zqxjvwkab", b" zqxjvwkcd", b" zqxjvwk"]
+    found = [encoder.by_piece[piece] for piece in pieces]
+    alone = [[encoder.ranks.ids[t] for t in byte_bpe.PrefixTable(encoder.ranks, piece).tokens()] for piece in pieces]
+    assert [list(array("i", ids)) for ids in found] == alone
+    assert len(encoder.by_beginning) == 1
